@@ -58,21 +58,19 @@ def matchup_opponent(matchup: str | Column) -> Column:
 
 
 def next_opponent(team: str | Column, home: str | Column, away: str | Column) -> Column:
-    """Opponent of ``team`` in a fixture; NULL without a fixture."""
-    return F.when(col(team) == col(home), col(away)).when(col(home).isNotNull(), col(home))
+    """Opponent of ``team`` in a fixture: the away side when ``team`` hosts,
+    else the home side."""
+    return F.when(col(team) == col(home), col(away)).otherwise(col(home))
 
 
 def next_away_flag(team: str | Column, home: str | Column) -> Column:
-    """0 when ``team`` hosts the fixture, 1 when it travels, NULL without one."""
-    return F.when(col(home).isNull(), F.lit(None)).when(
-        col(team) == col(home), 0).otherwise(1).cast("int")
+    """0 when ``team`` hosts the fixture, 1 otherwise."""
+    return F.when(col(team) == col(home), 0).otherwise(1).cast("int")
 
 
 def day_after_flag(later: str | Column, earlier: str | Column) -> Column:
-    """1 when ``later`` is exactly one day after ``earlier``, 0 otherwise, NULL
-    when ``later`` is unknown."""
-    return F.when(col(later).isNull(), F.lit(None)).when(
-        F.datediff(col(later), col(earlier)) == 1, 1).otherwise(0).cast("int")
+    """1 when ``later`` is exactly one day after ``earlier``, else 0."""
+    return F.when(F.datediff(col(later), col(earlier)) == 1, 1).otherwise(0).cast("int")
 
 
 def round_half_up(c: str | Column, scale: int) -> Column:

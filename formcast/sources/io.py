@@ -65,6 +65,15 @@ def jdbc_truncate_reload(df: DataFrame, url: str, table: str,
     df.write.option("truncate", True).jdbc(url, table, mode="overwrite", properties=props)
 
 
+def table_exists(spark: SparkSession, target: str, fmt: str = "parquet") -> bool:
+    """True when a readable table is stored at ``target``."""
+    try:
+        spark.read.format(fmt).load(target).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def stored_values(spark: SparkSession, target: str, column: str) -> set:
     """Distinct values of a partition column already stored at ``target``."""
     try:
