@@ -59,7 +59,7 @@ odds_quotes AS (
 
 ODDS_QUOTES_SQL = "WITH " + ODDS_QUOTES_CTE + "SELECT * FROM odds_quotes"
 
-PRICED_QUOTES_CTE = PLAYER_LOOKUP_CTE + "," + ODDS_QUOTES_CTE + """,
+PRICED_QUOTES_BODY = """,
 resolved AS (
   SELECT q.*, p.player_id, th.abbreviation AS home_team_abbr, ta.abbreviation AS away_team_abbr
   FROM odds_quotes q
@@ -72,8 +72,9 @@ priced AS (
   SELECT * FROM dated WHERE date = min_date AND ou IN ('Over', 'Under') AND line IS NOT NULL
 )
 """
+PRICED_QUOTES_CTE = PLAYER_LOOKUP_CTE + "," + ODDS_QUOTES_CTE + PRICED_QUOTES_BODY
 
-BEST_LINES_CTE = PRICED_QUOTES_CTE + """,
+BEST_LINES_BODY = """,
 best_lines AS (
   SELECT player_name, away_team, away_team_abbr, home_team, home_team_abbr, date, abs_diff,
          line, odds, ou, """ + initcap_sql("sportsbook_name") + """ AS sportsbook_name,
@@ -86,6 +87,9 @@ best_lines AS (
     FROM priced) WHERE k = 1
 )
 """
+# Best lines for queries that define player_lookup themselves.
+BEST_LINES_AFTER_PLAYERS = "," + ODDS_QUOTES_CTE + PRICED_QUOTES_BODY + BEST_LINES_BODY
+BEST_LINES_CTE = PRICED_QUOTES_CTE + BEST_LINES_BODY
 
 BEST_LINES_SQL = "WITH " + BEST_LINES_CTE + "SELECT * FROM best_lines"
 
