@@ -17,7 +17,7 @@ from formcast.functions import columns as C
 from formcast.operators.selection import asc, first_by, latest_by
 from formcast.operators.windows import last_n
 from formcast.plans.players import player_lookup
-from formcast.session import table_path
+from formcast.session import cut_lineage, table_path
 from formcast.sources import feeds, io
 from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, GAME_LOGS, read_table
 
@@ -172,13 +172,18 @@ def run_game_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     batches = game_log_merge(read_table(spark, source_dir, "game_logs"))
     if io.table_exists(spark, target):
         # The merge replaces the table it reads, so its lineage is cut first.
-        merged = merge_into(spark.read.parquet(target), batches).checkpoint(eager=True)
+        merged = cut_lineage(merge_into(spark.read.parquet(target), batches))
     else:
         merged = batches
     io.table_overwrite(merged, target)
     return spark.read.parquet(target)
 
 
+def run_stats_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed stats response as long (header, value) rows."""
+    return feeds.result_rows(read_table(spark, source_dir, "stats_responses"))
+
+
 def run_next_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored fixtures whole and return them."""
     target = table_path(spark, "current", "next_games")

@@ -8,6 +8,8 @@ machine-local folder. ``formcast.warehouse.dir`` may point elsewhere.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "formcast.warehouse.dir"
@@ -46,12 +48,31 @@ def warehouse_dir(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     shared = checkpoint_dir(spark)
     if not shared:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or "
-            f"{WAREHOUSE_CONF}) to a location every executor can reach.")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or "
+                f"{WAREHOUSE_CONF}) to a location every executor can reach.")
+        # A local session (one machine) gets a fresh folder of its own.
+        shared = tempfile.mkdtemp(prefix="formcast-")
+        spark.sparkContext.setCheckpointDir(shared)
+        shared = spark.sparkContext.getCheckpointDir() or shared
     return shared.rstrip("/") + "/formcast"
 
 
+def source_key(source_dir: str) -> str:
+    """Short stable name of a source folder, for state kept per source
+    (stream progress, models trained from it)."""
+    import hashlib
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
     """Path of a stored table below the warehouse folder."""
     return "/".join([warehouse_dir(spark), *parts])
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a
+    DataFrame that reads it back (lineage starts there)."""
+    warehouse_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,0 +1,47 @@
+"""Keyed upsert of micro-batches into a bucketed Parquet table.
+
+The stored table is partitioned by a hash bucket of its key. A micro-batch
+rewrites only the buckets it touches (dynamic partition overwrite): it reads
+those buckets, reduces stored and new rows together with the same
+"latest wins" rule, cuts lineage with a checkpoint (the write replaces what
+it read) and writes them back. Re-running a batch after a failure reproduces
+the same buckets, so the sink is idempotent and the query's checkpoint gives
+exactly-once results.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formcast.session import cut_lineage
+from formcast.sources import io
+
+BUCKET = "bucket"
+
+
+def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
+                                        F.lit(buckets)).cast("int"))
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
+                 reduce: Callable[[DataFrame], DataFrame], buckets: int) -> None:
+    """Merge ``batch`` (already in the stored layout) into ``target``.
+
+    ``reduce`` turns a union of stored and new rows into one row per key.
+    """
+    fresh = with_bucket(batch, keys, buckets)
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]  # at most ``buckets``
+    if not touched:
+        return
+    if io.table_exists(spark, target):
+        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+        combined = stored.unionByName(fresh.select(*stored.columns))
+    else:
+        combined = fresh
+    merged = cut_lineage(with_bucket(reduce(combined.drop(BUCKET)), keys, buckets))
+    (merged.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
