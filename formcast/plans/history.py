@@ -56,8 +56,11 @@ def history_games(raw: DataFrame, start_month: int = 10) -> DataFrame:
 
 
 def unparsable_dates(raw: DataFrame) -> DataFrame:
-    """Distinct lines whose date text does not parse (left out of the games)."""
-    return distinct_lines(raw).where(C.parse_game_date("game_date").isNull())
+    """Raw lines whose date text does not parse (left out of the games).
+
+    A narrow scan of one column with a filter; no shuffle.
+    """
+    return raw.where(C.parse_game_date("game_date").isNull())
 
 
 def pregame_form(games: DataFrame, stat: str = "pts", n: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ far more often than others is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
@@ -64,8 +64,9 @@ def resolve_quotes(quotes: DataFrame, players: DataFrame, teams: DataFrame) -> D
                                    F.col("abbreviation").alias("away_team_abbr")))
     coded = (named.join(home, named["home_team"] == home["_h"], "left")
                   .join(away, named["away_team"] == away["_a"], "left").drop("_h", "_a"))
-    nearest = coded.groupBy("player_name").agg(F.min("date").alias("min_date"))
-    dated = coded.join(nearest, "player_name")
+    # One pass: the nearest date rides along each name's quotes (a name's
+    # quotes are bounded by books x markets x sides of its events).
+    dated = coded.withColumn("min_date", F.min("date").over(Window.partitionBy("player_name")))
     return dated.where(F.col("date") == F.col("min_date"))
 
 

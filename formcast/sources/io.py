@@ -84,7 +84,8 @@ def stored_values(spark: SparkSession, target: str, column: str) -> set:
 
 
 def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str,
-                    per_batch: int = 0, resume: bool = False) -> list:
+                    per_batch: int = 0, resume: bool = False,
+                    files_per_partition: int = 4) -> list:
     """Store ``df`` partitioned by ``column``, replacing only the partitions
     it contains.
 
@@ -92,9 +93,16 @@ def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str
     first) so a long backfill commits as it goes; with ``resume`` the values
     already stored are skipped, so a restart neither redoes nor doubles them.
     Returns the partition values written (empty when written in one job).
+
+    Rows are shuffled by (partition value, a hash of the row modulo
+    ``files_per_partition``): each value is written by several tasks into a
+    few files, and no task holds a whole partition value. The hash is of the
+    row itself, so a retried task writes exactly the same rows.
     """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+
     def write(part: DataFrame) -> None:
-        (part.repartition(column).write.mode("overwrite")
+        (part.repartition(F.col(column), salt).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(target))
 
