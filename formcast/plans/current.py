@@ -172,7 +172,8 @@ def run_game_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     batches = game_log_merge(read_table(spark, source_dir, "game_logs"))
     if io.table_exists(spark, target):
         # The merge replaces the table it reads, so its lineage is cut first.
-        merged = cut_lineage(merge_into(spark.read.parquet(target), batches))
+        merged = cut_lineage(merge_into(spark.read.parquet(target), batches),
+                             "game_log_merge")
     else:
         merged = batches
     io.table_overwrite(merged, target)

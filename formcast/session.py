@@ -72,8 +72,23 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([warehouse_dir(spark), *parts])
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a
-    DataFrame that reads it back (lineage starts there)."""
-    warehouse_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str):
+    """Write ``df`` as a Parquet stage table ``name`` below the shared folder
+    and return a DataFrame reading it back, so later plans start there.
+
+    One job writes it (a reliable RDD checkpoint would run the plan twice);
+    the stage is overwritten by the next run of the same job.
+    """
+    target = table_path(df.sparkSession, "_stages", name)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def run_concurrently(tasks, max_workers: int | None = None) -> list:
+    """Run independent driver-side calls that each submit Spark jobs, side by
+    side, so small jobs (one table write, one model fit) share the cluster
+    instead of queueing. Results come back in task order."""
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=max_workers or max(len(tasks), 1)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]

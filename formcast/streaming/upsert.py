@@ -11,6 +11,7 @@ exactly-once results.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
         combined = stored.unionByName(fresh.select(*stored.columns))
     else:
         combined = fresh
-    merged = cut_lineage(with_bucket(reduce(combined.drop(BUCKET)), keys, buckets))
+    stage = "upsert/" + hashlib.sha1(target.encode()).hexdigest()[:12]
+    merged = cut_lineage(with_bucket(reduce(combined.drop(BUCKET)), keys, buckets), stage)
     (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
