@@ -17,7 +17,7 @@ from formcast.functions import columns as C
 from formcast.operators.selection import asc, first_by, latest_by
 from formcast.operators.windows import last_n
 from formcast.plans.players import player_lookup
-from formcast.session import cut_lineage, table_path
+from formcast.session import source_key, table_path
 from formcast.sources import feeds, io
 from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, GAME_LOGS, read_table
 
@@ -164,20 +164,17 @@ def load_current(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_game_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the landed batches into the stored keyed table; return it.
 
-    The stored table is read, unioned with the batches and re-reduced, so
-    re-applying a batch changes nothing and a rerun after a stop loses or
-    doubles nothing.
+    The latest stored version is read, unioned with the batches and reduced
+    again, so re-applying a batch changes nothing. The result is written as a
+    new version and only then made current, so a stop mid-write loses
+    nothing and a restart simply merges again.
     """
-    target = table_path(spark, "current", "player_game_logs_merged")
+    root = table_path(spark, "current", source_key(source_dir), "player_game_logs_merged")
     batches = game_log_merge(read_table(spark, source_dir, "game_logs"))
-    if io.table_exists(spark, target):
-        # The merge replaces the table it reads, so its lineage is cut first.
-        merged = cut_lineage(merge_into(spark.read.parquet(target), batches),
-                             "game_log_merge")
-    else:
-        merged = batches
-    io.table_overwrite(merged, target)
-    return spark.read.parquet(target)
+    current_version = io.latest_published(spark, root)
+    merged = batches if current_version is None else \
+        merge_into(spark.read.parquet(current_version), batches)
+    return spark.read.parquet(io.publish_version(spark, root, merged))
 
 
 def run_stats_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:

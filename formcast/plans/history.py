@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
 from formcast.operators.windows import played_day_before, prior_average_columns, series_window
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, BOX_SCORE_HISTORY, read_table
 
@@ -189,24 +189,31 @@ def history_team_season_rates(games: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- stored jobs
 
 def store_history_games(spark: SparkSession, raw: DataFrame, target: str,
-                        seasons_per_batch: int = 0) -> dict:
+                        seasons_per_batch: int = 0, progress: str | None = None,
+                        max_batches: int | None = None) -> dict:
     """Store history games partitioned by season_year and return a summary.
 
     Each written season replaces that season only (dynamic partition
-    overwrite), so a rerun never duplicates a season. With
-    ``seasons_per_batch`` > 0 the seasons are written in batches and a rerun
-    after a stop skips the seasons already stored.
+    overwrite), so a rerun never duplicates a season. With a ``progress``
+    table the seasons are committed in batches and recorded under the raw
+    input's fingerprint: a restart after a stop skips the seasons already
+    committed for the same input, while changed input rewrites them all.
     """
     games = history_games(raw)
     left_out = unparsable_dates(raw).count()
-    written = io.season_backfill(spark, games, target, "season_year", seasons_per_batch)
+    run_key = io.fingerprint(raw) if progress is not None else None
+    written = io.season_backfill(spark, games, target, "season_year", seasons_per_batch,
+                                 progress=progress, run_key=run_key, max_batches=max_batches)
     return {"target": target, "seasons_written": written, "unparsable_dates": left_out}
 
 
 def run_history_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store history games by season; return the stored table."""
-    target = table_path(spark, "history_games")
-    store_history_games(spark, read_table(spark, source_dir, "box_score_history"), target)
+    """Build and store history games by season (resumable); return the stored table."""
+    key = source_key(source_dir)
+    target = table_path(spark, "history", key, "player_game_off_raw")
+    store_history_games(spark, read_table(spark, source_dir, "box_score_history"), target,
+                        seasons_per_batch=20,
+                        progress=table_path(spark, "_progress", key, "player_game_off_raw"))
     return spark.read.parquet(target).select(*HISTORY_GAME_COLUMNS)
 
 

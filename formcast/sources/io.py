@@ -74,25 +74,37 @@ def table_exists(spark: SparkSession, target: str, fmt: str = "parquet") -> bool
     return True
 
 
-def stored_values(spark: SparkSession, target: str, column: str) -> set:
-    """Distinct values of a partition column already stored at ``target``."""
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
+def fingerprint(df: DataFrame) -> str:
+    """Content fingerprint of a table: row count and an order-free sum of row
+    hashes, from one scan with a map-side partial aggregate."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)"))
+                 .alias("h")).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def completed_values(spark: SparkSession, progress: str, run_key: str) -> set:
+    """Partition values a backfill of ``run_key`` has already committed."""
+    if not table_exists(spark, progress, "json"):
         return set()
-    return {r[0] for r in stored.select(column).distinct().collect()}
+    done = spark.read.schema("run_key string, value string").json(progress)
+    return {r[0] for r in done.where(F.col("run_key") == run_key).select("value").collect()}
 
 
 def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str,
-                    per_batch: int = 0, resume: bool = False,
-                    files_per_partition: int = 4) -> list:
+                    per_batch: int = 0, progress: str | None = None,
+                    run_key: str | None = None, files_per_partition: int = 4,
+                    max_batches: int | None = None) -> list:
     """Store ``df`` partitioned by ``column``, replacing only the partitions
     it contains.
 
     ``per_batch`` > 0 writes that many partition values per job (smallest
-    first) so a long backfill commits as it goes; with ``resume`` the values
-    already stored are skipped, so a restart neither redoes nor doubles them.
-    Returns the partition values written (empty when written in one job).
+    first), so a long backfill commits as it goes. With a ``progress`` table
+    and a ``run_key`` (e.g. the input's fingerprint) each committed batch is
+    recorded; a restart of the same run skips the recorded values, so it
+    neither redoes nor doubles them, while a run over changed input (another
+    key) replaces every value. ``max_batches`` stops after that many batches.
+    Returns the partition values written.
 
     Rows are shuffled by (partition value, a hash of the row modulo
     ``files_per_partition``): each value is written by several tasks into a
@@ -106,19 +118,46 @@ def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(target))
 
-    if per_batch <= 0 and not resume:
+    if per_batch <= 0 and progress is None:
         write(df)
         return []
     # The set of partition values (seasons) is small and bounded.
     values = sorted(r[0] for r in df.select(column).distinct().collect())
-    if resume:
-        done = stored_values(spark, target, column)
-        values = [v for v in values if v not in done]
+    if progress is not None and run_key is not None:
+        done = completed_values(spark, progress, run_key)
+        values = [v for v in values if str(v) not in done]
     step = per_batch if per_batch > 0 else max(len(values), 1)
-    for i in range(0, len(values), step):
+    written = []
+    for n, i in enumerate(range(0, len(values), step)):
+        if max_batches is not None and n >= max_batches:
+            break
         batch = values[i:i + step]
         write(df.where(F.col(column).isin(batch)))
-    return values
+        written += batch
+        if progress is not None and run_key is not None:
+            spark.createDataFrame([(run_key, str(v)) for v in batch],
+                                  "run_key string, value string").coalesce(1) \
+                .write.mode("append").json(progress)
+    return written
+
+
+def publish_version(spark: SparkSession, root: str, df: DataFrame) -> str:
+    """Write ``df`` as a new version folder below ``root`` and then point
+    ``root/latest`` at it. A stop before the pointer moves leaves the previous
+    version untouched, so readers never see a partial table."""
+    import uuid
+    version = f"{root}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
+        "overwrite").json(f"{root}/latest")
+    return version
+
+
+def latest_published(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version below ``root``, or None."""
+    if not table_exists(spark, f"{root}/latest", "json"):
+        return None
+    return spark.read.json(f"{root}/latest").first()["version"]
 
 
 class DuplicateKeyError(ValueError):

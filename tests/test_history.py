@@ -119,11 +119,17 @@ def test_future_stats_do_not_change_prior_averages(spark):
 
 
 def test_stored_by_season_rerun_is_idempotent(spark, raw, tmp_path):
-    target = str(tmp_path / "history_games")
+    target, progress = str(tmp_path / "history_games"), str(tmp_path / "progress")
     H.store_history_games(spark, raw, target)
-    first = spark.read.parquet(target).count()
+    first = sorted(spark.read.parquet(target).collect())
     H.store_history_games(spark, raw, target)
-    assert spark.read.parquet(target).count() == first
-    resumed = H.store_history_games(spark, raw, target, seasons_per_batch=20)
-    assert spark.read.parquet(target).count() == first
-    assert resumed["unparsable_dates"] > 0
+    assert sorted(spark.read.parquet(target).collect()) == first
+    # Batched with progress: a stop after one batch, then a resume.
+    fresh = str(tmp_path / "resumed")
+    part = H.store_history_games(spark, raw, fresh, seasons_per_batch=20, progress=progress,
+                                 max_batches=1)
+    rest = H.store_history_games(spark, raw, fresh, seasons_per_batch=20, progress=progress)
+    assert not set(part["seasons_written"]) & set(rest["seasons_written"])
+    assert sorted(spark.read.parquet(fresh).select(*H.HISTORY_GAME_COLUMNS).collect()) == \
+        sorted(spark.read.parquet(target).select(*H.HISTORY_GAME_COLUMNS).collect())
+    assert rest["unparsable_dates"] > 0

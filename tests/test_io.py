@@ -32,9 +32,31 @@ def test_jdbc_round_trip_embedded(spark, sf_dir):
 
 def test_season_backfill_resume(spark, tmp_path):
     df = spark.range(0, 100).select((F.col("id") % 5).alias("season"), F.col("id"))
-    target = str(tmp_path / "t")
-    written = io.season_backfill(spark, df.where("season < 3"), target, "season", per_batch=1)
-    assert written == [0, 1, 2]
-    again = io.season_backfill(spark, df, target, "season", per_batch=2, resume=True)
-    assert again == [3, 4]
+    target, progress = str(tmp_path / "t"), str(tmp_path / "progress")
+    key = io.fingerprint(df)
+    # A stop after the first batch ...
+    first = io.season_backfill(spark, df, target, "season", per_batch=2, progress=progress,
+                               run_key=key, max_batches=1)
+    assert first == [0, 1]
+    # ... and the restart writes only the rest.
+    rest = io.season_backfill(spark, df, target, "season", per_batch=2, progress=progress,
+                              run_key=key)
+    assert rest == [2, 3, 4]
     assert spark.read.parquet(target).count() == 100
+    # A rerun on the same input writes nothing; changed input rewrites all.
+    assert io.season_backfill(spark, df, target, "season", per_batch=2, progress=progress,
+                              run_key=key) == []
+    changed = df.where("id <> 7")
+    redo = io.season_backfill(spark, changed, target, "season", per_batch=2,
+                              progress=progress, run_key=io.fingerprint(changed))
+    assert redo == [0, 1, 2, 3, 4]
+    assert spark.read.parquet(target).count() == 99
+
+
+def test_publish_version_keeps_previous_until_complete(spark, tmp_path):
+    root = str(tmp_path / "root")
+    assert io.latest_published(spark, root) is None
+    v1 = io.publish_version(spark, root, spark.range(3))
+    v2 = io.publish_version(spark, root, spark.range(5))
+    assert io.latest_published(spark, root) == v2 != v1
+    assert spark.read.parquet(v1).count() == 3
