@@ -23,8 +23,9 @@ from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, GAME_LOGS, read_table
 
 AS_OF = dt.date(2027, 1, 9)
 
-MERGED_COLUMNS = [f.name.lower() if f.name != "Player_ID" else "player_id"
-                  for f in GAME_LOGS.fields]
+# Merged log columns: feed names in lower case, Player_ID as player_id.
+MERGED_COLUMNS = (["player_id", "game_id", "game_date", "matchup", "wl"] + BOX_COUNTS + BOX_PCTS
+                  + ["plus_minus", "fetched_at"])
 CURRENT_COLUMNS = (
     ["player_id", "game_id", "game_date", "team", "opponent", "away_flag", "wl"]
     + BOX_COUNTS + BOX_PCTS
@@ -39,8 +40,10 @@ def game_log_merge(batches: DataFrame) -> DataFrame:
     Rows without a player id are left out; identical repeats count once and
     the rest of the row breaks ties on ``fetched_at`` deterministically.
     """
+    feed_names = {f.name.lower(): f.name for f in GAME_LOGS.fields}
+    feed_names["player_id"] = "Player_ID"
     renamed = batches.where(F.col("Player_ID").isNotNull()).select(
-        *[F.col(f.name).alias(n) for f, n in zip(GAME_LOGS.fields, MERGED_COLUMNS)])
+        *[F.col(feed_names[n]).alias(n) for n in MERGED_COLUMNS])
     return latest_by(renamed, GAME_KEY, "fetched_at").select(*MERGED_COLUMNS)
 
 

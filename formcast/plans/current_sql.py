@@ -172,8 +172,8 @@ FROM team_defense_current WHERE abbreviation IS NOT NULL
 
 GAME_LOG_MERGE_CTE = """
 game_log_merge AS (
-  SELECT player_id, game_id, game_date, matchup, wl, "min", fgm, fga, fg_pct, fg3m, fg3a,
-         fg3_pct, ftm, fta, ft_pct, oreb, dreb, reb, ast, stl, blk, tov, pf, pts, plus_minus,
+  SELECT player_id, game_id, game_date, matchup, wl, "min", fgm, fga, fg3m, fg3a, ftm, fta,
+         oreb, dreb, reb, ast, stl, blk, tov, pf, pts, fg_pct, fg3_pct, ft_pct, plus_minus,
          fetched_at
   FROM (
     SELECT Player_ID AS player_id, Game_ID AS game_id, GAME_DATE AS game_date,
