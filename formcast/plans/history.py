@@ -13,6 +13,8 @@ because hash partitioning on a subset of the window keys already clusters them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, BOX_SCORE_HISTORY, read_table
 
+LOG = logging.getLogger(__name__)
+
 HISTORY_STATS = BOX_COUNTS + BOX_PCTS
 # Column order of a history game row.
 HISTORY_GAME_COLUMNS = (
@@ -211,9 +215,12 @@ def run_history_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store history games by season (resumable); return the stored table."""
     key = source_key(source_dir)
     target = table_path(spark, "history", key, "player_game_off_raw")
-    store_history_games(spark, read_table(spark, source_dir, "box_score_history"), target,
-                        seasons_per_batch=20,
-                        progress=table_path(spark, "_progress", key, "player_game_off_raw"))
+    summary = store_history_games(
+        spark, read_table(spark, source_dir, "box_score_history"), target, seasons_per_batch=20,
+        progress=table_path(spark, "_progress", key, "player_game_off_raw"))
+    LOG.info("history games stored at %s: seasons written %s, lines left out for "
+             "unparsable dates %d", target, summary["seasons_written"],
+             summary["unparsable_dates"])
     return spark.read.parquet(target).select(*HISTORY_GAME_COLUMNS)
 
 

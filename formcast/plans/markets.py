@@ -123,6 +123,20 @@ def board_line_extremes(best: DataFrame) -> DataFrame:
     return _extremes(best, ["player_id", "type"], ties)
 
 
+def book_line_spread(quotes: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """How far books disagree on a player's prop line on the nearest date:
+    books and quotes counted, highest and lowest line and their spread
+    (Over and Under quotes with a line, both sides together)."""
+    candidates = _priced(resolve_quotes(quotes, players, teams))
+    agg = candidates.groupBy("player_id", "type").agg(
+        F.countDistinct("sportsbook_name").alias("n_books"),
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.max("line").alias("high_line"), F.min("line").alias("low_line"))
+    return agg.select("player_id", F.col("type").alias("prop_type"), "n_books", "n_quotes",
+                      "high_line", "low_line",
+                      (F.col("high_line") - F.col("low_line")).alias("spread"))
+
+
 def quoted_players(best: DataFrame) -> DataFrame:
     """Players with at least one best line per known prop."""
     return best.where(F.col("type") != "unknown").select("type", "player_id").distinct()
@@ -212,6 +226,11 @@ def run_line_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     return line_extremes(m.quotes(), m.players, m.teams)
 
 
+def run_book_line_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = MarketInputs(spark, source_dir)
+    return book_line_spread(m.quotes(), m.players, m.teams)
+
+
 def run_quoted_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return quoted_players(MarketInputs(spark, source_dir).best())
 

@@ -153,3 +153,10 @@ FROM (
          arg_max({'point': point, 'price': price}, fetched_at) AS l
   FROM single GROUP BY event_id, bookmaker, market, player_name, side)
 """
+
+BOOK_LINE_SPREAD_SQL = "WITH " + PRICED_QUOTES_CTE + """
+SELECT player_id, type AS prop_type, count(DISTINCT sportsbook_name) AS n_books,
+       count(*) AS n_quotes, max(line) AS high_line, min(line) AS low_line,
+       max(line) - min(line) AS spread
+FROM priced GROUP BY player_id, type
+"""

@@ -94,3 +94,8 @@ def test_best_line_ties_and_sides(spark):
     board = M.board_line_extremes(M.best_lines(quotes, players, teams)).collect()[0]
     assert (board.high_line, board.high_sportsbook) == (25.5, "Gamma")
     assert (board.low_line, board.low_sportsbook) == (24.5, "Beta")
+
+
+def test_book_line_spread(market, quotes, duck):
+    assert_same(M.book_line_spread(quotes, market.players, market.teams), duck,
+                Q.BOOK_LINE_SPREAD_SQL)
