@@ -128,6 +128,16 @@ def ordinal(n: str | Column) -> Column:
     return F.when(v.isNull(), F.lit(None)).otherwise(F.concat(v.cast("string"), suffix))
 
 
+def rank_from_label(label: str | Column) -> Column:
+    """The whole number of an ordinal label such as ``21st``; NULL otherwise."""
+    return F.regexp_extract(col(label), r"^(\d+)(st|nd|rd|th)$", 1).try_cast("int")
+
+
+def rank_complement(label: str | Column, teams: int = 30) -> Column:
+    """League size minus the rank of an ordinal label (``1st`` -> 29)."""
+    return (F.lit(teams) - rank_from_label(label)).cast("int")
+
+
 def matchup_label(away: str | Column, opponent: str | Column) -> Column:
     """``@BOS`` for an away game, ``BOS`` at home."""
     return F.when(col(away) == 1, F.concat(F.lit("@"), col(opponent))).otherwise(col(opponent))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.plans.board import prediction_board, publish, serve_game_logs, serve_lines, \
     serve_player_info, serve_team_ranks
@@ -32,8 +33,13 @@ def _store(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def daily_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Run the daily job and return the published served lines."""
+def daily_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                  quoted_only: bool = False) -> DataFrame:
+    """Run the daily job and return the published served lines.
+
+    With ``quoted_only`` a player is scored for a prop only when the market
+    quotes that prop for the player (a semi join on the best lines).
+    """
     responses = read_table(spark, source_dir, "stats_responses")
     teams = read_table(spark, source_dir, "teams")
 
@@ -56,8 +62,11 @@ def daily_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF)
         _store(spark, scoring_features(base, defense, offense, spec), "predicting",
                f"player_{target}")
     models = load_models(ensure_models(spark, source_dir))
-    predictions = _store(spark, score(wide_scoring_features(base, defense, offense), models),
-                         "predicting", "predictions_stg")
+    scored = score(wide_scoring_features(base, defense, offense), models)
+    if quoted_only:
+        quoted = best.select("player_id", F.col("type").alias("prop_type")).distinct()
+        scored = scored.join(quoted, ["player_id", "prop_type"], "left_semi")
+    predictions = _store(spark, scored, "predicting", "predictions_stg")
     board = _store(spark, prediction_board(predictions, players, fixtures, best),
                    "predicting", "predictions_raw")
 

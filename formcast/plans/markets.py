@@ -147,6 +147,23 @@ def fixtures_from_quotes(best: DataFrame) -> DataFrame:
     return best.select("player_id", "date", "home_team_abbr", "away_team_abbr").distinct()
 
 
+def players_with_line(df: DataFrame, best: DataFrame, prop: str) -> DataFrame:
+    """Rows of ``df`` whose player has a best line for ``prop`` (a semi join;
+    used to score only quoted players)."""
+    quoted = best.where(F.col("type") == prop).select("player_id")
+    return df.join(quoted, "player_id", "left_semi")
+
+
+def stamp_quoted_fixtures(logs: DataFrame, best: DataFrame) -> DataFrame:
+    """Each log row with its player's next game as the quotes give it (date
+    and team codes), for players the quotes cover; others get NULLs."""
+    fixtures = fixtures_from_quotes(best).select(
+        "player_id", F.col("date").alias("quoted_game"),
+        F.col("home_team_abbr").alias("quoted_home_team_abbr"),
+        F.col("away_team_abbr").alias("quoted_away_team_abbr"))
+    return logs.join(fixtures, "player_id", "left")
+
+
 def unresolved_quotes(quotes: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Quarantine report: quote names that match no player or team exactly,
     with how many quotes carry each."""

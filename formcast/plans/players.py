@@ -56,6 +56,11 @@ def player_name_collisions(players: DataFrame) -> DataFrame:
     return agg.where(F.col("n_ids") >= 2)
 
 
+def distinct_players(df: DataFrame, key: str = "player_id") -> DataFrame:
+    """Distinct non-NULL player ids of a table (e.g. whose logs to fetch)."""
+    return df.where(F.col(key).isNotNull()).select(key).distinct()
+
+
 def player_search(players: DataFrame, term: str) -> DataFrame:
     """Players whose name contains ``term`` ignoring case; empty term, no rows."""
     if not term:

@@ -44,6 +44,18 @@ def jdbc_scan(spark: SparkSession, url: str, query: str, properties: dict | None
     return spark.read.jdbc(url, table, properties=props)
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack landed batches by column name; a column missing from a batch is
+    NULL there and duplicates stay. For files in one folder a single
+    multi-file scan does the same."""
+    if not batches:
+        raise ValueError("no batches to stack")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
                     partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``target`` whole."""

@@ -63,3 +63,9 @@ def test_verdicts(spark):
                                 (1.0, None)], "p double, l double")
     assert [r[0] for r in df.select(C.verdict("p", "l")).collect()] == \
         ["Under", "Over", "Push", None, None]
+
+
+def test_rank_complement_from_labels(spark):
+    df = spark.createDataFrame([("1st",), ("21st",), ("30th",), ("junk",), (None,)], "l string")
+    got = [tuple(r) for r in df.select(C.rank_from_label("l"), C.rank_complement("l")).collect()]
+    assert got == [(1, 29), (21, 9), (30, 0), (None, None), (None, None)]

@@ -136,3 +136,9 @@ def test_fixture_context_without_fixture(spark):
     assert (out[1].next_opponent, out[1].next_away_flag, out[1].next_b2b_flag) == ("DDD", 1, 1)
     assert out[2].next_game is None and out[2].next_away_flag is None
     assert out[2].player_name is None
+
+
+def test_distinct_players(logs):
+    ids = P.distinct_players(logs).collect()
+    assert len(ids) == logs.select("player_id").distinct().count()
+    assert all(r.player_id is not None for r in ids)

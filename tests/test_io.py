@@ -60,3 +60,12 @@ def test_publish_version_keeps_previous_until_complete(spark, tmp_path):
     v2 = io.publish_version(spark, root, spark.range(5))
     assert io.latest_published(spark, root) == v2 != v1
     assert spark.read.parquet(v1).count() == 3
+
+
+def test_union_batches_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "id long, s string")
+    b = spark.createDataFrame([("y", 2, 3.0)], "s string, id long, extra double")
+    out = io.union_batches(a, b, a)
+    assert out.columns == ["id", "s", "extra"]
+    assert sorted((r.id, r.s, r.extra) for r in out.collect()) == \
+        [(1, "x", None), (1, "x", None), (2, "y", 3.0)]

@@ -99,3 +99,16 @@ def test_best_line_ties_and_sides(spark):
 def test_book_line_spread(market, quotes, duck):
     assert_same(M.book_line_spread(quotes, market.players, market.teams), duck,
                 Q.BOOK_LINE_SPREAD_SQL)
+
+
+def test_players_with_line_and_stamped_fixtures(spark, sf_dir, best):
+    from formcast.plans.current import load_current
+    logs = load_current(spark, sf_dir)
+    quoted = {r.player_id for r in best.where("type = 'pts'").select("player_id").collect()}
+    kept = {r.player_id for r in M.players_with_line(logs, best, "pts").select("player_id").collect()}
+    assert kept == quoted & {r.player_id for r in logs.select("player_id").collect()}
+    stamped = M.stamp_quoted_fixtures(logs, best)
+    n_fixtures = M.fixtures_from_quotes(best).groupBy("player_id").count()
+    expected = logs.join(n_fixtures, "player_id", "left").selectExpr(
+        "sum(coalesce(`count`, 1))").first()[0]
+    assert stamped.count() == expected
