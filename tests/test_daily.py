@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from formcast.plans import board, daily, models
+from formcast.plans import board, daily, markets, models
 from formcast.sources import io
 
 
@@ -24,6 +24,12 @@ def test_daily_refresh_publishes_served_lines(spark, small_dir):
     first = sorted(served.collect())
     again = daily.daily_refresh(spark, small_dir)
     assert sorted(again.collect()) == first
+    # Scoring only quoted props keeps every row but predicts only quoted ones.
+    quoted = {(str(r.player_id), r.type) for r in
+              markets.MarketInputs(spark, small_dir).best().select("player_id", "type").collect()}
+    only = daily.daily_refresh(spark, small_dir, quoted_only=True)
+    scored = {(r.player_id, r.prop_type) for r in only.where("prediction IS NOT NULL").collect()}
+    assert scored and scored <= quoted
 
 
 def test_holdout_error_beats_mean(spark, small_dir):
