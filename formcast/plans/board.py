@@ -106,10 +106,9 @@ def serve_team_ranks(defense: DataFrame) -> DataFrame:
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Check the serving key, replace the serving table whole, return it."""
+    """Publish a serving table (key checked, replaced whole); return it."""
     target = table_path(spark, "serving", name)
-    io.keyed_publish(df, SERVE_KEYS[name], target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(io.keyed_publish(df, SERVE_KEYS[name], target))
 
 
 # ---------------------------------------------------------------- jobs

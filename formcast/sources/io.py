@@ -183,17 +183,24 @@ def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"key {list(keys)} is not unique, e.g. {dup[0].asDict()}")
 
 
-def keyed_publish(df: DataFrame, keys: Sequence[str], target: str,
-                  fmt: str = "parquet", writer=None) -> None:
-    """Publish a keyed serving table: check the key, then replace the table.
-
-    Items are clustered and sorted by key inside each file. ``writer``, when
-    given, receives each partition's rows (an iterator) on the executors, e.g.
-    a batched client of a key-value store, instead of a file write.
+def keyed_publish(df: DataFrame, keys: Sequence[str], target: str, writer=None) -> str:
+    """Publish a keyed serving table; returns the folder now current.
+
+    The rows are written once, clustered and sorted by key, as a new version
+    below ``target``; the key is then checked on the written files (a cheap
+    aggregate instead of recomputing ``df``) and only a table that passes
+    becomes current (``target/latest``). ``writer``, when given, then receives
+    each partition's rows (an iterator) on the executors, e.g. a batched
+    client of a key-value store.
     """
-    assert_unique(df, keys)
-    clustered = df.repartition(*keys).sortWithinPartitions(*keys)
+    import uuid
+    spark = df.sparkSession
+    version = f"{target}/v-{uuid.uuid4().hex}"
+    df.repartition(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(version)
+    written = spark.read.parquet(version)
+    assert_unique(written, keys)
     if writer is not None:
-        clustered.foreachPartition(writer)
-        return
-    clustered.write.mode("overwrite").format(fmt).save(target)
+        written.foreachPartition(writer)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
+        "overwrite").json(f"{target}/latest")
+    return version

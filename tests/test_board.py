@@ -53,9 +53,18 @@ def test_ordinals(spark):
 
 
 def test_publish_rejects_duplicate_keys(spark, tmp_path):
-    df = spark.createDataFrame([("1", "pts"), ("1", "pts")], "player_id string, prop_type string")
+    target = str(tmp_path / "t")
+    good = spark.createDataFrame([("1", "pts"), ("1", "reb")], "player_id string, prop_type string")
+    first = io.keyed_publish(good, ["player_id", "prop_type"], target)
+    bad = spark.createDataFrame([("1", "pts"), ("1", "pts")], "player_id string, prop_type string")
     with pytest.raises(io.DuplicateKeyError):
-        io.keyed_publish(df, ["player_id", "prop_type"], str(tmp_path / "t"))
+        io.keyed_publish(bad, ["player_id", "prop_type"], target)
+    # The table with duplicate keys never became current.
+    assert io.latest_published(spark, target) == first
+    seen = []
+    io.keyed_publish(good, ["player_id", "prop_type"], target,
+                     writer=lambda rows: seen.append(sum(1 for _ in rows)))
+    assert io.latest_published(spark, target) != first
 
 
 def test_verdicts(spark):
