@@ -26,7 +26,6 @@ from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, BOX_SCORE_HISTORY, rea
 
 LOG = logging.getLogger(__name__)
 
-HISTORY_STATS = BOX_COUNTS + BOX_PCTS
 # Column order of a history game row.
 HISTORY_GAME_COLUMNS = (
     ["line_id", "player_name", "team", "opponent", "game_id", "game_date", "season_year",

@@ -19,8 +19,6 @@ from formcast.sources import io
 from formcast.sources.odds import decode_events, flatten_odds, latest_event_list, select_slate
 from formcast.sources.tables import read_table
 
-QUOTE_COLUMNS = ["player_name", "home_team", "away_team", "date", "sportsbook_name", "type",
-                 "ou", "odds", "line", "abs_diff"]
 BEST_LINE_COLUMNS = ["player_name", "away_team", "away_team_abbr", "home_team",
                      "home_team_abbr", "date", "abs_diff", "line", "odds", "ou",
                      "sportsbook_name", "type", "player_id", "min_date"]

@@ -25,10 +25,6 @@ from formcast.sources.odds import flatten_odds
 from formcast.sources.tables import GAME_LOGS, ODDS_PAYLOADS
 from formcast.streaming.upsert import BUCKET, upsert_batch
 
-QUOTE_STREAM_COLUMNS = ["event_id", "fetched_at", "sportsbook_name", "market", "type",
-                        "player_name", "ou", "odds", "line"]
-
-
 def _run(source: DataFrame, checkpoint: str, handle, available_now: bool):
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer

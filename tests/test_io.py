@@ -69,3 +69,12 @@ def test_union_batches_by_name(spark):
     assert out.columns == ["id", "s", "extra"]
     assert sorted((r.id, r.s, r.extra) for r in out.collect()) == \
         [(1, "x", None), (1, "x", None), (2, "y", 3.0)]
+
+
+def test_overwrite_and_append(spark, tmp_path):
+    target = str(tmp_path / "t")
+    io.table_overwrite(spark.range(3), target)
+    io.table_append(spark.range(2), target)
+    assert spark.read.parquet(target).count() == 5
+    io.table_overwrite(spark.range(4), target)
+    assert spark.read.parquet(target).count() == 4
