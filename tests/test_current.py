@@ -120,6 +120,7 @@ def test_two_point_splits_hand_worked(spark):
 
 
 def test_fixture_context_without_fixture(spark):
+    # Made-up logs of two players; only team AAA has a fixture.
     merged = spark.createDataFrame(
         [(1, "g1", "JAN 07, 2027", "AAA vs. BBB"), (2, "g2", "JAN 08, 2027", "CCC @ AAA")],
         "player_id long, game_id string, game_date string, matchup string")
