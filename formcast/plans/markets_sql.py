@@ -160,3 +160,22 @@ SELECT player_id, type AS prop_type, count(DISTINCT sportsbook_name) AS n_books,
        max(line) - min(line) AS spread
 FROM priced GROUP BY player_id, type
 """
+
+ODDS_STREAM_LATEST_QUOTES_SQL = """
+WITH latest AS (
+  SELECT event_id, fetched_at, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY fetched_at DESC) AS k
+    FROM odds_payloads) WHERE k = 1
+),
+books AS (SELECT event_id, fetched_at, unnest(payload.bookmakers) AS b FROM latest),
+markets AS (SELECT event_id, fetched_at, b.key AS book, unnest(b.markets) AS m FROM books),
+outs AS (SELECT event_id, fetched_at, book, m.key AS market, unnest(m.outcomes) AS o
+         FROM markets)
+SELECT event_id, fetched_at, book AS sportsbook_name, market,
+       CASE market WHEN 'player_points' THEN 'pts' WHEN 'player_rebounds' THEN 'reb'
+                   WHEN 'player_assists' THEN 'ast' WHEN 'player_steals' THEN 'stl'
+                   WHEN 'player_blocks' THEN 'blk' WHEN 'player_turnovers' THEN 'tov'
+                   ELSE 'unknown' END AS type,
+       o.description AS player_name, o.name AS ou, o.price AS odds, o.point AS line
+FROM outs
+"""

@@ -22,6 +22,7 @@ def exchanges(plan: str) -> int:
 @pytest.fixture(scope="module")
 def plans(spark, sf_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    spark.catalog.clearCache()  # plans of the jobs themselves, not of cached test inputs
     m = markets.MarketInputs(spark, sf_dir)
     return {
         "pregame_form": plan_of(history.run_pregame_form(spark, sf_dir)),
