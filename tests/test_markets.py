@@ -112,3 +112,34 @@ def test_players_with_line_and_stamped_fixtures(spark, sf_dir, best):
     expected = logs.join(n_fixtures, "player_id", "left").selectExpr(
         "sum(coalesce(`count`, 1))").first()[0]
     assert stamped.count() == expected
+
+
+def _sequential_slate(events):
+    """Keep an event unless both of its teams were seen in earlier events."""
+    seen, kept = set(), []
+    for i, (h, a) in enumerate(events):
+        if not (h in seen and a in seen):
+            kept.append(i)
+        seen.update((h, a))
+    return kept
+
+
+def test_slate_equals_sequential_rule_on_random_lists(spark):
+    import random
+    rng = random.Random(7)
+    lists = []
+    for list_id in range(20):
+        n = rng.randint(1, 8)
+        events = []
+        for _ in range(n):
+            h, a = rng.sample("ABCDE", 2)
+            events.append((h, a))
+        lists.append(events)
+    rows = [(f"{k}-{i}", i, h, a, k) for k, events in enumerate(lists)
+            for i, (h, a) in enumerate(events)]
+    df = spark.createDataFrame(rows, "event_id string, feed_position int, home_team string, "
+                               "away_team string, list_id int")
+    for k, events in enumerate(lists):
+        one = df.where(f"list_id = {k}")
+        got = sorted(r.feed_position for r in select_slate(one).collect())
+        assert got == _sequential_slate(events), events
