@@ -141,8 +141,18 @@ def training_features(base: DataFrame, defense: DataFrame, offense: DataFrame,
                          "team", "opponent", spec.target, *spec.features)
 
 
-def training_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    base = training_base(load_games(spark, source_dir))
+def training_inputs(spark: SparkSession, source_dir: str, stored_games: str | None = None
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training base and season team tables.
+
+    ``stored_games`` names a stored history-games table (partitioned by
+    season_year, see ``history.store_history_games``); reading it lets the
+    season filter prune partitions at the scan instead of parsing every raw
+    line. Without it the raw lines are read, and the season filter still
+    runs before the first shuffle.
+    """
+    games = spark.read.parquet(stored_games) if stored_games else load_games(spark, source_dir)
+    base = training_base(games)
     defense = team_season_defense_clean(read_table(spark, source_dir, "team_season_defense"))
     offense = team_season_offense_clean(read_table(spark, source_dir, "team_season_offense"))
     return base, defense, offense

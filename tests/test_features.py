@@ -39,3 +39,16 @@ def test_scoring_features(scoring, duck, target):
     df = FE.scoring_features(*scoring, FE.SPECS[target])
     assert_same(df, duck, Q.scoring_features_sql(target))
     assert df.columns[5:] == FE.SPECS[target].features[2:]
+
+
+def test_training_from_stored_history_matches_raw(spark, sf_dir, tmp_path):
+    from formcast.plans import history as H
+    from formcast.sources.tables import read_table
+    target = str(tmp_path / "games")
+    H.store_history_games(spark, read_table(spark, sf_dir, "box_score_history"), target)
+    raw_rows = FE.training_features(*FE.training_inputs(spark, sf_dir), FE.SPECS["stl"])
+    stored = FE.training_features(*FE.training_inputs(spark, sf_dir, stored_games=target),
+                                  FE.SPECS["stl"])
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season_year" in plan
+    assert sorted(raw_rows.collect()) == sorted(stored.collect())
