@@ -1,0 +1,2 @@
+"""Reusable DataFrame building blocks: per-entity windows and per-key
+selection as aggregates."""

@@ -1,0 +1 @@
+"""Structured Streaming upserts of landed game logs and odds payloads."""
