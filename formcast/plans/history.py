@@ -13,6 +13,7 @@ because hash partitioning on a subset of the window keys already clusters them.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,7 +205,9 @@ def store_history_games(spark: SparkSession, raw: DataFrame, target: str,
     """
     games = history_games(raw)
     left_out = unparsable_dates(raw).count()
-    run_key = io.fingerprint(raw) if progress is not None else None
+    # A run is the same input written by the same output layout.
+    layout = hashlib.sha1(games.schema.simpleString().encode()).hexdigest()[:8]
+    run_key = f"{io.fingerprint(raw)}-{layout}" if progress is not None else None
     written = io.season_backfill(spark, games, target, "season_year", seasons_per_batch,
                                  progress=progress, run_key=run_key, max_batches=max_batches)
     return {"target": target, "seasons_written": written, "unparsable_dates": left_out}
