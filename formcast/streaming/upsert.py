@@ -29,7 +29,8 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-                 reduce: Callable[[DataFrame], DataFrame], buckets: int) -> None:
+                 reduce: Callable[[DataFrame], DataFrame], buckets: int,
+                 files_per_bucket: int = 4) -> None:
     """Merge ``batch`` (already in the stored layout) into ``target``.
 
     ``reduce`` turns a union of stored and new rows into one row per key.
@@ -45,5 +46,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
         combined = fresh
     stage = "upsert/" + hashlib.sha1(target.encode()).hexdigest()[:12]
     merged = cut_lineage(with_bucket(reduce(combined.drop(BUCKET)), keys, buckets), stage)
-    (merged.repartition(BUCKET).write.mode("overwrite")
+    # Several tasks write each bucket (salted by key hash), never one per bucket.
+    salt = F.pmod(F.xxhash64(F.lit(1), *[F.col(k) for k in keys]), F.lit(files_per_bucket))
+    (merged.repartition(F.col(BUCKET), salt).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
