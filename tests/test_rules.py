@@ -79,3 +79,41 @@ def test_current_team_figures_with_text_that_is_no_number(spark):
             out[10].abbreviation) == ("Tides", 40, 30.0, 53.0, 0.566, "TID")
     assert out[11].fgm is None and out[11].fg2m is None and out[11].fg2p is None
     assert out[11].fg2a == 0.0 and out[11].abbreviation is None
+
+
+def _payload(event, hour, books):
+    return (event, dt.datetime(2027, 1, 9, hour),
+            {"id": event, "commence_time": "2027-01-10T01:30:00Z", "home_team": "H",
+             "away_team": "A", "bookmakers": books})
+
+
+def _book(key, market, outcomes):
+    return {"key": key, "title": key, "last_update": "", "markets": [
+        {"key": market, "last_update": "", "outcomes": [
+            {"description": d, "name": n, "price": p, "point": pt} for d, n, p, pt in outcomes]}]}
+
+
+def test_odds_decoding_edge_cases(spark):
+    from formcast.functions import columns as C
+    from formcast.plans import markets as M
+    from formcast.sources.odds import flatten_odds
+    from formcast.sources.tables import ODDS_PAYLOADS
+    # Made-up odds payloads of two events and three fetches.
+    data = [
+        _payload("e1", 1, [_book("alpha", "player_points", [("P", "Over", 1.9, 20.5),
+                                                            ("P", "Over", 1.8, 21.5)])]),
+        _payload("e1", 2, [_book("alpha", "player_points", [("P", "Over", 2.0, 22.5)])]),
+        _payload("e2", 1, []),                                  # no bookmakers: no rows
+    ]
+    payloads = spark.createDataFrame(data, ODDS_PAYLOADS)
+    assert flatten_odds(payloads.where("event_id = 'e2'")).count() == 0
+    moves = M.line_movement(payloads).collect()
+    # The key listed twice in the first fetch counts only from the second fetch.
+    assert [(r.n_fetches, r.first_point, r.last_point, r.moved) for r in moves] == \
+        [(1, 22.5, 22.5, False)]
+    codes = spark.createDataFrame([("player_points",), ("player_threes",), (None,)], "k string")
+    assert [r[0] for r in codes.select(C.market_code("k")).collect()] == ["pts", "unknown",
+                                                                          "unknown"]
+    when = spark.createDataFrame([("2027-01-10T01:30:00Z",), ("junk",)], "t string")
+    assert [r[0] for r in when.select(C.event_date("t")).collect()] == [dt.date(2027, 1, 10),
+                                                                        None]
