@@ -1,0 +1,151 @@
+"""Prior-row averages that stay parallel when one key holds a large share of
+the rows.
+
+A plain window puts every row of a key in one task. Here each row gets a
+chunk number from fixed bounds on (keys, order) taken from a seeded sample,
+so a hot key is cut into contiguous chunks handled by different tasks:
+
+1. Each chunk (key x range partition) computes running sums and non-NULL
+   counts of the rows before each row, inside the chunk.
+2. Each chunk is summarised by its totals and its last ``n`` rows (tiny).
+3. Per key, chunk summaries are ordered; the totals of all earlier chunks and
+   the last ``n`` rows before the chunk are carried to it (a window over at
+   most one row per chunk).
+4. Each row adds the carried totals (expanding mean) and the carried rows it
+   still needs for its ``n``-row frame (rolling mean).
+
+The result equals ``avg().over(rowsBetween(-n, -1))`` and
+``avg().over(rowsBetween(unboundedPreceding, -1))``: a NULL value takes a
+slot but is not averaged, and the first row of a key gets NULL.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_PID = "_chunk"
+
+
+def _mean(total: Column, count: Column) -> Column:
+    return F.when(count > 0, total / count)
+
+
+def chunk_bounds(df: DataFrame, columns: Sequence[str], chunks: int,
+                 sample_per_chunk: int = 20, seed: int = 42) -> list[tuple]:
+    """Up to ``chunks - 1`` ascending bounds of ``columns`` from a seeded
+    sample (at most ``chunks * sample_per_chunk`` rows reach the driver)."""
+    total = df.count()
+    fraction = min(1.0, chunks * sample_per_chunk / max(total, 1))
+    picked = df.select(*columns).sample(False, fraction, seed).collect()
+
+    def order_key(row):
+        return tuple((0,) if v is None else (1, v) for v in row)
+
+    picked = sorted((tuple(r) for r in picked), key=order_key)
+    if not picked:
+        return []
+    step = len(picked) / chunks
+    bounds = []
+    for i in range(1, chunks):
+        b = picked[min(int(i * step), len(picked) - 1)]
+        if not bounds or order_key(b) > order_key(bounds[-1]):
+            bounds.append(b)
+    return bounds
+
+
+def chunk_of(df: DataFrame, columns: Sequence[str], chunks: int) -> Column:
+    """Chunk number of each row: how many bounds sort before its ``columns``.
+
+    The bounds are fixed values, so a recomputed task assigns the same chunks
+    (unlike a partition id after sampled range partitioning).
+    """
+    bounds = chunk_bounds(df, columns, chunks)
+    types = [df.schema[c].dataType for c in columns]
+    row = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    total = F.lit(0)
+    for b in bounds:
+        lit = F.struct(*[F.lit(v).cast(t).alias(f"c{i}") for i, (v, t) in enumerate(zip(b, types))])
+        total = total + F.when(row > lit, 1).otherwise(0)
+    return total
+
+
+def _add_value(stat: str):
+    return lambda acc, x: acc + F.coalesce(x[stat], F.lit(0.0))
+
+
+def _add_present(stat: str):
+    return lambda acc, x: acc + F.when(x[stat].isNull(), 0).otherwise(1)
+
+
+def prior_averages_split(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                         stats: Sequence[str], partitions: int, n: int = 5,
+                         recent_suffix: str = "_5_game_avg",
+                         expanding_suffix: str = "_szn_avg") -> DataFrame:
+    """``df`` with the prior ``n``-row and expanding means of ``stats`` per
+    ``keys`` in ``order`` (which must be a total order within a key)."""
+    keys, order, stats = list(keys), list(order), list(stats)
+    ranged = df.withColumn(_PID, chunk_of(df, [*keys, *order], partitions))
+    chunk = Window.partitionBy(*keys, _PID).orderBy(*order)
+    backwards = Window.partitionBy(*keys, _PID).orderBy(*[F.col(c).desc() for c in order])
+    rolling, running = chunk.rowsBetween(-n, -1), chunk.rowsBetween(Window.unboundedPreceding, -1)
+    cols = [F.row_number().over(chunk).alias("_k"), F.row_number().over(backwards).alias("_back")]
+    for s in stats:
+        v = F.col(s).cast("double")
+        cols += [F.sum(v).over(rolling).alias(f"_rs_{s}"), F.count(v).over(rolling).alias(f"_rc_{s}"),
+                 F.sum(v).over(running).alias(f"_es_{s}"), F.count(v).over(running).alias(f"_ec_{s}")]
+    rows = ranged.select("*", *cols)
+
+    # Chunk summaries: start, totals, and the last n rows (values only).
+    start = F.struct(*[F.col(c) for c in order])
+    totals = rows.groupBy(*keys, _PID).agg(
+        F.min(start).alias("_start"),
+        *[F.sum(F.col(s).cast("double")).alias(f"_ts_{s}") for s in stats],
+        *[F.count(s).alias(f"_tc_{s}") for s in stats])
+    tails = rows.where(F.col("_back") <= n).groupBy(*keys, _PID).agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.struct(*[F.col(c) for c in order]).alias("o"),
+            *[F.col(s).cast("double").alias(s) for s in stats]))).alias("_tail"))
+    chunks = totals.join(tails, [*keys, _PID])
+    earlier = Window.partitionBy(*keys).orderBy("_start")
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.flatten(F.collect_list("_tail").over(earlier.rowsBetween(-n, -1)))
+    info = chunks.select(
+        *keys, _PID,
+        *[F.coalesce(F.sum(f"_ts_{s}").over(before), F.lit(0.0)).alias(f"_ps_{s}")
+          for s in stats],
+        *[F.coalesce(F.sum(f"_tc_{s}").over(before), F.lit(0)).alias(f"_pc_{s}") for s in stats],
+        F.slice(carried, F.greatest(F.size(carried) - n + 1, F.lit(1)),
+                F.least(F.size(carried), F.lit(n))).alias("_carry"))
+
+    joined = rows.join(info, [*keys, _PID])
+    need = F.greatest(F.lit(0), F.lit(n) - (F.col("_k") - 1))
+    size = F.size("_carry")
+    take = F.least(need, size)
+    taken = F.slice("_carry", F.greatest(size - take + 1, F.lit(1)), take)
+    out = []
+    for s in stats:
+        c_sum = F.aggregate(taken, F.lit(0.0), _add_value(s))
+        c_cnt = F.aggregate(taken, F.lit(0), _add_present(s))
+        out.append(_mean(F.coalesce(F.col(f"_rs_{s}"), F.lit(0.0)) + c_sum,
+                         F.col(f"_rc_{s}") + c_cnt).alias(f"{s}{recent_suffix}"))
+        out.append(_mean(F.coalesce(F.col(f"_es_{s}"), F.lit(0.0)) + F.col(f"_ps_{s}"),
+                         F.col(f"_ec_{s}") + F.col(f"_pc_{s}")).alias(f"{s}{expanding_suffix}"))
+    return joined.select(*df.columns, *out)
+
+
+def played_day_before_split(df: DataFrame, keys: Sequence[str], date: str,
+                            name: str = "b2b_flag") -> DataFrame:
+    """``df`` with 1 where the same key has a row dated one day earlier.
+
+    Distinct (key, day) pairs are joined to the rows on (key, day - 1); the
+    join key includes the day, so a hot key spreads over many tasks.
+    """
+    days = df.select(*[F.col(k).alias(f"_d_{k}") for k in keys],
+                     F.date_add(F.col(date), 1).alias("_next_day")).distinct()
+    cond = [F.col(k) == F.col(f"_d_{k}") for k in keys] + [F.col(date) == F.col("_next_day")]
+    flagged = df.join(days.withColumn("_hit", F.lit(1)), cond, "left")
+    return flagged.select(*df.columns,
+                          F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias(name))

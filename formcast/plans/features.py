@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.operators.split_windows import prior_averages_split
 from formcast.operators.windows import prior_average_columns, recency_rank, series_window
 from formcast.plans.current import load_current
 from formcast.plans.history import load_games
@@ -108,11 +109,21 @@ CURRENT_NAMES = {
 
 # ---------------------------------------------------------------- training
 
-def training_base(games: DataFrame, after_season: int = 2013) -> DataFrame:
+def training_base(games: DataFrame, after_season: int = 2013,
+                  split_chunks: int | None = None) -> DataFrame:
     """History games after ``after_season`` with prior means of every
-    statistic any target uses (one window, one exchange)."""
+    statistic any target uses (one window, one exchange). ``split_chunks``
+    computes the means with the split-window operator, for a hot key."""
     recent = games.where(F.col("season_year") > after_season)
-    w = series_window(["player_name", "season_year", "team"], ["game_date", "line_id"])
+    keys, order = ["player_name", "season_year", "team"], ["game_date", "line_id"]
+    if split_chunks:
+        cols = ["line_id", "player_name", "game_id", "game_date", "season_year", "team",
+                "opponent", "away_flag", "b2b_flag", *PROPS]
+        slim = recent.select(*dict.fromkeys(cols + ALL_AVERAGED))
+        out = prior_averages_split(slim, keys, order, ALL_AVERAGED, split_chunks)
+        return out.select(*cols, *[c for s in ALL_AVERAGED
+                                   for c in (f"{s}_5_game_avg", f"{s}_szn_avg")])
+    w = series_window(keys, order)
     return recent.select(
         "line_id", "player_name", "game_id", "game_date", "season_year", "team", "opponent",
         "away_flag", "b2b_flag", *PROPS, *prior_average_columns(ALL_AVERAGED, w))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
+from formcast.operators.split_windows import played_day_before_split, prior_averages_split
 from formcast.operators.windows import played_day_before, prior_average_columns, series_window
 from formcast.session import source_key, table_path
 from formcast.sources import io
@@ -40,22 +41,27 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*LINE_COLUMNS).agg(F.min("_c0").alias("line_id"))
 
 
-def history_games(raw: DataFrame, start_month: int = 10) -> DataFrame:
+def history_games(raw: DataFrame, start_month: int = 10,
+                  split_chunks: int | None = None) -> DataFrame:
     """Dated, flagged player games from raw history lines.
 
     Lines whose date text does not parse are left out (``box_score_quality``
     reports them). Namesakes count as one player for the back-to-back flag.
+    With ``split_chunks`` the flag comes from a join on (player, season, day)
+    instead of a window, for inputs where one name holds a large share.
     """
     lines = distinct_lines(raw)
     dated = (lines.withColumn("game_date", C.parse_game_date("game_date"))
              .where(F.col("game_date").isNotNull())
              .withColumn("season_year", C.season_year("game_date", start_month)))
+    head = ["line_id", "player_name", "team", C.matchup_opponent("matchup").alias("opponent"),
+            "game_id", "game_date", "season_year", C.away_flag("matchup").alias("away_flag")]
+    if split_chunks:
+        flagged = played_day_before_split(dated.select(*head, *BOX_COUNTS, *BOX_PCTS),
+                                          ["player_name", "season_year"], "game_date")
+        return flagged.select(*HISTORY_GAME_COLUMNS)
     return dated.select(
-        "line_id", "player_name", "team",
-        C.matchup_opponent("matchup").alias("opponent"),
-        "game_id", "game_date", "season_year",
-        C.away_flag("matchup").alias("away_flag"),
-        played_day_before(["player_name", "season_year"], "game_date").alias("b2b_flag"),
+        *head, played_day_before(["player_name", "season_year"], "game_date").alias("b2b_flag"),
         *BOX_COUNTS, *BOX_PCTS)
 
 
@@ -67,13 +73,23 @@ def unparsable_dates(raw: DataFrame) -> DataFrame:
     return raw.where(C.parse_game_date("game_date").isNull())
 
 
-def pregame_form(games: DataFrame, stat: str = "pts", n: int = 5) -> DataFrame:
+def pregame_form(games: DataFrame, stat: str = "pts", n: int = 5,
+                 split_chunks: int | None = None) -> DataFrame:
     """Going into each game: the mean of the up to ``n`` earlier games and of
     all earlier games of the same (player, season, team), plus the b2b flag.
 
-    A trade starts a new partition, so the averages restart.
+    A trade starts a new partition, so the averages restart. ``split_chunks``
+    cuts each (player, season, team) series into that many ordered chunks
+    overall (see ``operators.split_windows``), for a hot key.
     """
-    w = series_window(["player_name", "season_year", "team"], ["game_date", "line_id"])
+    keys, order = ["player_name", "season_year", "team"], ["game_date", "line_id"]
+    if split_chunks:
+        out = prior_averages_split(games, keys, order, [stat], split_chunks, n)
+        return out.select(
+            "line_id", "player_name", "season_year", "team", "game_date", stat, "b2b_flag",
+            F.col(f"{stat}_5_game_avg").alias(f"{stat}_prior_5_avg"),
+            F.col(f"{stat}_szn_avg").alias(f"{stat}_prior_szn_avg"))
+    w = series_window(keys, order)
     recent, season = prior_average_columns([stat], w, n)
     return games.select(
         "line_id", "player_name", "season_year", "team", "game_date", stat, "b2b_flag",

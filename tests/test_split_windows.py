@@ -1,0 +1,81 @@
+"""Split windows equal the plain windows, also when one key dominates."""
+
+from __future__ import annotations
+
+import math
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from formcast.operators.split_windows import played_day_before_split, prior_averages_split
+from formcast.operators.windows import played_day_before, prior_average_columns, series_window
+from formcast.plans import history as H
+from formcast.sources.tables import read_table
+
+
+def _plain(df, keys, order, stats, n=5):
+    w = series_window(keys, order)
+    return df.select("*", *prior_average_columns(stats, w, n))
+
+
+def _same(a, b, key, cols):
+    left = {r[key]: r for r in a.select(key, *cols).collect()}
+    right = {r[key]: r for r in b.select(key, *cols).collect()}
+    assert left.keys() == right.keys()
+    for k, r in left.items():
+        for c in cols:
+            x, y = r[c], right[k][c]
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), \
+                (k, c, x, y)
+
+
+def test_split_equals_plain_on_history(spark, sf_dir):
+    games = H.history_games(read_table(spark, sf_dir, "box_score_history"))
+    keys, order, stats = ["player_name", "season_year", "team"], ["game_date", "line_id"], \
+        ["pts", "fg_pct", "fg3m"]
+    cols = [f"{s}{x}" for s in stats for x in ("_5_game_avg", "_szn_avg")]
+    _same(_plain(games, keys, order, stats),
+          prior_averages_split(games, keys, order, stats, partitions=23), "line_id", cols)
+
+
+def test_split_equals_plain_with_one_hot_key(spark):
+    # Made-up rows: one key holds most rows, with NULLs scattered; many small
+    # chunks force the carried rows to span several earlier chunks.
+    rng = random.Random(3)
+    rows = [(i, "hot" if i < 300 else f"k{i % 7}", None if rng.random() < 0.2 else rng.randint(0, 40))
+            for i in range(360)]
+    df = spark.createDataFrame(rows, "id long, key string, v long")
+    cols = ["v_5_game_avg", "v_szn_avg"]
+    _same(_plain(df, ["key"], ["id"], ["v"]),
+          prior_averages_split(df, ["key"], ["id"], ["v"], partitions=97), "id", cols)
+
+
+def test_split_day_before_equals_range_window(spark, sf_dir):
+    games = H.history_games(read_table(spark, sf_dir, "box_score_history")).drop("b2b_flag")
+    plain = games.select("line_id", played_day_before(["player_name", "season_year"],
+                                                      "game_date").alias("b2b_flag"))
+    split = played_day_before_split(games, ["player_name", "season_year"], "game_date")
+    assert sorted(plain.collect()) == sorted(split.select("line_id", "b2b_flag").collect())
+
+
+def test_hot_key_spans_several_chunks(spark):
+    from formcast.operators.split_windows import chunk_of
+    df = spark.range(0, 500).select(F.col("id"), F.when(F.col("id") < 450, "hot")
+                                    .otherwise("cold").alias("key"))
+    chunks = df.withColumn("c", chunk_of(df, ["key", "id"], 10)).where("key = 'hot'")
+    assert chunks.select("c").distinct().count() >= 5
+
+
+def test_split_mode_of_the_jobs_matches_plain(spark, sf_dir):
+    from formcast.plans import features as FE
+    raw = read_table(spark, sf_dir, "box_score_history")
+    plain_games, split_games = H.history_games(raw), H.history_games(raw, split_chunks=17)
+    assert sorted(plain_games.collect()) == sorted(split_games.collect())
+    cols = ["pts_prior_5_avg", "pts_prior_szn_avg"]
+    _same(H.pregame_form(plain_games), H.pregame_form(plain_games, split_chunks=17),
+          "line_id", cols)
+    feats = [f"{s}{x}" for s in ["pts", "fg_pct", "reb"] for x in ("_5_game_avg", "_szn_avg")]
+    _same(FE.training_base(plain_games), FE.training_base(plain_games, split_chunks=17),
+          "line_id", feats)
