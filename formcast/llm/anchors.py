@@ -154,7 +154,7 @@ def repeat_sketch(texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], np.nd
     merged = texts.mapInArrow(count, kind).repartition("chunk").mapInArrow(merge, kind)
     bits = np.zeros(2 << cell_bits >> 3, np.uint8)
     span = 1 << CHUNK_BITS >> 3
-    for chunk, part in merged.toLocalIterator():
+    for chunk, part in merged.collect():  # no more than the sketch's own size
         bits[chunk * span:][:span] = np.frombuffer(bytes(part), np.uint8)
     return RepeatSketch(bits, cell_bits)
 
