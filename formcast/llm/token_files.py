@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.documents import keyed_texts, public_id, small_batches
+from formcast.llm.staging import stage
 from formcast.llm.token_codec import decode_frame, encode_frame
 from formcast.llm.vocabulary import text_encoder
 
@@ -91,8 +92,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One number for each shard, and then for each frame of a shard.
     shards = frames.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", (
         F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("base"))
-    starts = frames.select("shard", "frame", (F.sum("n_ids").over(
-        Window.partitionBy("shard").orderBy("frame")) - F.col("n_ids")).alias("within")).join(shards, "shard")
+    # Stored first, as its size then lets Spark keep the ids where they are.
+    starts = stage(frames.select("shard", "frame", (F.sum("n_ids").over(
+        Window.partitionBy("shard").orderBy("frame")) - F.col("n_ids")).alias("within")).join(shards, "shard"), "frame-starts")
     read = frames.mapInArrow(run, "shard int, frame int, doc_id long, place long, n_tokens long, ids binary")
     return read.join(starts, ["shard", "frame"]).select(
         public_id(), (F.col("base") + F.col("within") + F.col("place")).alias("start"), "n_tokens", "ids")
