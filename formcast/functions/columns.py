@@ -84,8 +84,10 @@ def round_half_up(c: str | Column, scale: int) -> Column:
 
 
 def to_number(c: str | Column) -> Column:
-    """Feed text as a double; text that is no number gives NULL."""
-    return col(c).try_cast("double")
+    """Feed text as a double; text that is no plain decimal number gives NULL.
+    A cast alone would also take ``NaN``, ``Infinity`` and ``9d``."""
+    text = col(c).cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def to_whole(c: str | Column) -> Column:

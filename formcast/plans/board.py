@@ -17,7 +17,7 @@ from formcast.plans.features import scoring_base
 from formcast.plans.markets import MarketInputs, board_line_extremes
 from formcast.plans.players import load_players
 from formcast.plans.teams import load_defense
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.tables import PROPS, read_table
 
@@ -107,8 +107,18 @@ def serve_team_ranks(defense: DataFrame) -> DataFrame:
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish a serving table (key checked, replaced whole); return it."""
-    target = table_path(spark, "serving", name)
-    return spark.read.parquet(io.keyed_publish(df, SERVE_KEYS[name], target))
+    return publish_together(spark, {name: df})[name]
+
+
+def publish_together(spark: SparkSession, tables: dict[str, DataFrame], writer=None) -> dict[str, DataFrame]:
+    """Publish serving tables as one set: all are written and their keys checked
+    before the first becomes current. ``writer`` receives each partition's rows
+    of every table, e.g. a client of a key-value store."""
+    targets = {name: table_path(spark, "serving", name) for name in tables}
+    versions = {name: io.keyed_version(df, SERVE_KEYS[name], targets[name]) for name, df in tables.items()}
+    for name, version in versions.items():
+        io.make_current(spark, targets[name], version, writer)
+    return {name: spark.read.parquet(version) for name, version in versions.items()}
 
 
 # ---------------------------------------------------------------- jobs
@@ -122,9 +132,8 @@ def stand_in_board(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_prediction_board(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored board and return it."""
-    target = table_path(spark, "predicting", "predictions_raw")
-    io.table_overwrite(stand_in_board(spark, source_dir), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "predicting", source_key(source_dir), "predictions_raw")
+    return io.table_overwrite(stand_in_board(spark, source_dir), target)
 
 
 def run_prediction_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -187,16 +187,14 @@ def run_stats_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_next_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored fixtures whole and return them."""
-    target = table_path(spark, "current", "next_games")
-    io.table_overwrite(next_fixtures(read_table(spark, source_dir, "stats_responses")), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "current", source_key(source_dir), "next_games")
+    return io.table_overwrite(next_fixtures(read_table(spark, source_dir, "stats_responses")), target)
 
 
 def run_current_game_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored current logs and return them."""
-    target = table_path(spark, "current", "player_game_logs_raw")
-    io.table_overwrite(load_current(spark, source_dir), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "current", source_key(source_dir), "player_game_logs_raw")
+    return io.table_overwrite(load_current(spark, source_dir), target)
 
 
 def run_team_per_game_rates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.plans.board import prediction_board, publish, serve_game_logs, serve_lines, \
+from formcast.plans.board import prediction_board, publish_together, serve_game_logs, serve_lines, \
     serve_player_info, serve_team_ranks
 from formcast.plans.current import AS_OF, current_game_logs, game_log_merge, next_fixtures
 from formcast.plans.features import SPECS, scoring_base, scoring_features
@@ -22,17 +22,11 @@ from formcast.plans.markets import best_lines, odds_event_slate, odds_quotes
 from formcast.plans.models import ensure_models, load_models, score, wide_scoring_features
 from formcast.plans.players import player_lookup, team_lookup
 from formcast.plans.teams import team_defense_current, team_offense_current
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.tables import read_table
 
 
-def _store(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    target = table_path(spark, *parts)
-    io.table_overwrite(df, target)
-    return spark.read.parquet(target)
-
-
 def daily_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                   quoted_only: bool = False) -> DataFrame:
     """Run the daily job and return the published served lines.
@@ -43,38 +37,40 @@ def daily_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
     responses = read_table(spark, source_dir, "stats_responses")
     teams = read_table(spark, source_dir, "teams")
 
-    players = _store(spark, player_lookup(responses), "dimensions", "player_lkp")
-    _store(spark, team_lookup(teams), "dimensions", "team_lkp")
-    fixtures = _store(spark, next_fixtures(responses, as_of), "current", "next_games")
+    def store(df: DataFrame, area: str, name: str) -> DataFrame:
+        return io.table_overwrite(df, table_path(spark, area, source_key(source_dir), name))
+
+    players = store(player_lookup(responses), "dimensions", "player_lkp")
+    store(team_lookup(teams), "dimensions", "team_lkp")
+    fixtures = store(next_fixtures(responses, as_of), "current", "next_games")
     merged = game_log_merge(read_table(spark, source_dir, "game_logs"))
-    logs = _store(spark, current_game_logs(merged, players, fixtures),
+    logs = store(current_game_logs(merged, players, fixtures),
                   "current", "player_game_logs_raw")
-    offense = _store(spark, team_offense_current(responses, teams), "current", "team_offense_raw")
-    defense = _store(spark, team_defense_current(responses, teams), "current", "team_defense_raw")
+    offense = store(team_offense_current(responses, teams), "current", "team_offense_raw")
+    defense = store(team_defense_current(responses, teams), "current", "team_defense_raw")
 
     slate = odds_event_slate(read_table(spark, source_dir, "odds_events"))
-    quotes = _store(spark, odds_quotes(slate, read_table(spark, source_dir, "odds_payloads")),
+    quotes = store(odds_quotes(slate, read_table(spark, source_dir, "odds_payloads")),
                     "markets", "lines_stg")
-    best = _store(spark, best_lines(quotes, players, teams), "markets", "lines_raw")
+    best = store(best_lines(quotes, players, teams), "markets", "lines_raw")
 
-    base = _store(spark, scoring_base(logs), "predicting", "scoring_base")
+    base = store(scoring_base(logs), "predicting", "scoring_base")
     for target, spec in SPECS.items():
-        _store(spark, scoring_features(base, defense, offense, spec), "predicting",
+        store(scoring_features(base, defense, offense, spec), "predicting",
                f"player_{target}")
     models = load_models(ensure_models(spark, source_dir))
     scored = score(wide_scoring_features(base, defense, offense), models)
     if quoted_only:
         quoted = best.select("player_id", F.col("type").alias("prop_type")).distinct()
         scored = scored.join(quoted, ["player_id", "prop_type"], "left_semi")
-    predictions = _store(spark, scored, "predicting", "predictions_stg")
-    board = _store(spark, prediction_board(predictions, players, fixtures, best),
+    predictions = store(scored, "predicting", "predictions_stg")
+    board = store(prediction_board(predictions, players, fixtures, best),
                    "predicting", "predictions_raw")
 
-    served = publish(spark, "serve_lines", serve_lines(board))
-    publish(spark, "serve_game_logs", serve_game_logs(logs))
-    publish(spark, "serve_player_info", serve_player_info(players))
-    publish(spark, "serve_team_ranks", serve_team_ranks(defense))
-    return served
+    return publish_together(spark, {
+        "serve_lines": serve_lines(board), "serve_game_logs": serve_game_logs(logs),
+        "serve_player_info": serve_player_info(players), "serve_team_ranks": serve_team_ranks(defense),
+    })["serve_lines"]
 
 
 def run_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

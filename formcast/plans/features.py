@@ -22,13 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.operators.split_windows import prior_averages_split
 from formcast.operators.windows import prior_average_columns, recency_rank, series_window
 from formcast.plans.current import load_current
 from formcast.plans.history import load_games
 from formcast.plans.teams import load_defense, load_offense, team_season_defense_clean, \
     team_season_offense_clean
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.tables import PROPS, read_table
 
@@ -109,20 +108,11 @@ CURRENT_NAMES = {
 
 # ---------------------------------------------------------------- training
 
-def training_base(games: DataFrame, after_season: int = 2013,
-                  split_chunks: int | None = None) -> DataFrame:
+def training_base(games: DataFrame, after_season: int = 2013) -> DataFrame:
     """History games after ``after_season`` with prior means of every
-    statistic any target uses (one window, one exchange). ``split_chunks``
-    computes the means with the split-window operator, for a hot key."""
+    statistic any target uses (one window, one exchange)."""
     recent = games.where(F.col("season_year") > after_season)
     keys, order = ["player_name", "season_year", "team"], ["game_date", "line_id"]
-    if split_chunks:
-        cols = ["line_id", "player_name", "game_id", "game_date", "season_year", "team",
-                "opponent", "away_flag", "b2b_flag", *PROPS]
-        slim = recent.select(*dict.fromkeys(cols + ALL_AVERAGED))
-        out = prior_averages_split(slim, keys, order, ALL_AVERAGED, split_chunks)
-        return out.select(*cols, *[c for s in ALL_AVERAGED
-                                   for c in (f"{s}_5_game_avg", f"{s}_szn_avg")])
     w = series_window(keys, order)
     return recent.select(
         "line_id", "player_name", "game_id", "game_date", "season_year", "team", "opponent",
@@ -138,12 +128,12 @@ def training_features(base: DataFrame, defense: DataFrame, offense: DataFrame,
     leaves NULLs. Team-season tables are one row per team and season, so they
     are broadcast.
     """
-    opp = F.broadcast(defense.select(
+    opp = defense.select(
         F.col("abbreviation").alias("_opp"), F.col("season").alias("_opp_season"),
-        *spec.opponent_columns))
-    own = F.broadcast(offense.select(
+        *spec.opponent_columns)
+    own = offense.select(
         F.col("abbreviation").alias("_own"), F.col("season").alias("_own_season"),
-        *spec.team_columns))
+        *spec.team_columns)
     joined = (base.join(opp, (base["opponent"] == opp["_opp"])
                         & (base["season_year"] == opp["_opp_season"]), "left")
                   .join(own, (base["team"] == own["_own"])
@@ -197,12 +187,12 @@ def scoring_features(base: DataFrame, defense: DataFrame, offense: DataFrame,
                      spec: FeatureSpec) -> DataFrame:
     """Scoring rows of one target: player id, team, matchup and the same
     features, in the same order, as training."""
-    opp = F.broadcast(defense.select(
+    opp = defense.select(
         F.col("abbreviation").alias("_opp"),
-        *[F.col(CURRENT_NAMES[s]).alias(opponent_column(s)) for s in spec.opponent]))
-    own = F.broadcast(offense.select(
+        *[F.col(CURRENT_NAMES[s]).alias(opponent_column(s)) for s in spec.opponent])
+    own = offense.select(
         F.col("abbreviation").alias("_own"),
-        *[F.col(CURRENT_NAMES[s]).alias(f"{s}_per_game") for s in spec.team]))
+        *[F.col(CURRENT_NAMES[s]).alias(f"{s}_per_game") for s in spec.team])
     joined = (base.join(opp, base["matchup"] == opp["_opp"], "left")
                   .join(own, base["team"] == own["_own"], "left"))
     return joined.select("player_id", "team", "matchup", *spec.features)
@@ -218,17 +208,15 @@ def scoring_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
 def run_training_features(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Replace the stored training table of ``target`` and return it."""
     rows = training_features(*training_inputs(spark, source_dir), SPECS[target])
-    path = table_path(spark, "training", f"player_{target}")
-    io.table_overwrite(rows, path)
-    return spark.read.parquet(path)
+    path = table_path(spark, "training", source_key(source_dir), f"training_{target}")
+    return io.table_overwrite(rows, path)
 
 
 def run_scoring_features(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Replace the stored scoring features of ``target`` and return them."""
     rows = scoring_features(*scoring_inputs(spark, source_dir), SPECS[target])
-    path = table_path(spark, "predicting", f"player_{target}")
-    io.table_overwrite(rows, path)
-    return spark.read.parquet(path)
+    path = table_path(spark, "predicting", source_key(source_dir), f"player_{target}")
+    return io.table_overwrite(rows, path)
 
 
 def run_training_features_pts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
-from formcast.operators.split_windows import played_day_before_split, prior_averages_split
 from formcast.operators.windows import played_day_before, prior_average_columns, series_window
 from formcast.session import source_key, table_path
 from formcast.sources import io
@@ -41,14 +40,11 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*LINE_COLUMNS).agg(F.min("_c0").alias("line_id"))
 
 
-def history_games(raw: DataFrame, start_month: int = 10,
-                  split_chunks: int | None = None) -> DataFrame:
+def history_games(raw: DataFrame, start_month: int = 10) -> DataFrame:
     """Dated, flagged player games from raw history lines.
 
     Lines whose date text does not parse are left out (``box_score_quality``
     reports them). Namesakes count as one player for the back-to-back flag.
-    With ``split_chunks`` the flag comes from a join on (player, season, day)
-    instead of a window, for inputs where one name holds a large share.
     """
     lines = distinct_lines(raw)
     dated = (lines.withColumn("game_date", C.parse_game_date("game_date"))
@@ -56,10 +52,6 @@ def history_games(raw: DataFrame, start_month: int = 10,
              .withColumn("season_year", C.season_year("game_date", start_month)))
     head = ["line_id", "player_name", "team", C.matchup_opponent("matchup").alias("opponent"),
             "game_id", "game_date", "season_year", C.away_flag("matchup").alias("away_flag")]
-    if split_chunks:
-        flagged = played_day_before_split(dated.select(*head, *BOX_COUNTS, *BOX_PCTS),
-                                          ["player_name", "season_year"], "game_date")
-        return flagged.select(*HISTORY_GAME_COLUMNS)
     return dated.select(
         *head, played_day_before(["player_name", "season_year"], "game_date").alias("b2b_flag"),
         *BOX_COUNTS, *BOX_PCTS)
@@ -73,22 +65,13 @@ def unparsable_dates(raw: DataFrame) -> DataFrame:
     return raw.where(C.parse_game_date("game_date").isNull())
 
 
-def pregame_form(games: DataFrame, stat: str = "pts", n: int = 5,
-                 split_chunks: int | None = None) -> DataFrame:
+def pregame_form(games: DataFrame, stat: str = "pts", n: int = 5) -> DataFrame:
     """Going into each game: the mean of the up to ``n`` earlier games and of
     all earlier games of the same (player, season, team), plus the b2b flag.
 
-    A trade starts a new partition, so the averages restart. ``split_chunks``
-    cuts each (player, season, team) series into that many ordered chunks
-    overall (see ``operators.split_windows``), for a hot key.
+    A trade starts a new partition, so the averages restart.
     """
     keys, order = ["player_name", "season_year", "team"], ["game_date", "line_id"]
-    if split_chunks:
-        out = prior_averages_split(games, keys, order, [stat], split_chunks, n)
-        return out.select(
-            "line_id", "player_name", "season_year", "team", "game_date", stat, "b2b_flag",
-            F.col(f"{stat}_5_game_avg").alias(f"{stat}_prior_5_avg"),
-            F.col(f"{stat}_szn_avg").alias(f"{stat}_prior_szn_avg"))
     w = series_window(keys, order)
     recent, season = prior_average_columns([stat], w, n)
     return games.select(
@@ -208,38 +191,32 @@ def history_team_season_rates(games: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored jobs
 
-def store_history_games(spark: SparkSession, raw: DataFrame, target: str,
-                        seasons_per_batch: int = 0, progress: str | None = None,
-                        max_batches: int | None = None) -> dict:
-    """Store history games partitioned by season_year and return a summary.
+def store_history_games(spark: SparkSession, raw: DataFrame, root: str,
+                        seasons_per_batch: int = 20) -> dict:
+    """Store history games below ``root``, partitioned by season_year, make
+    them current and return a summary.
 
-    Each written season replaces that season only (dynamic partition
-    overwrite), so a rerun never duplicates a season. With a ``progress``
-    table the seasons are committed in batches and recorded under the raw
-    input's fingerprint: a restart after a stop skips the seasons already
-    committed for the same input, while changed input rewrites them all.
+    Each input has a folder of its own, named by its fingerprint and the output
+    layout. Seasons are committed in batches; a restart after a stop skips those
+    already there, and readers keep the previous table until all are written.
     """
     games = history_games(raw)
-    left_out = unparsable_dates(raw).count()
-    # A run is the same input written by the same output layout.
     layout = hashlib.sha1(games.schema.simpleString().encode()).hexdigest()[:8]
-    run_key = f"{io.fingerprint(raw)}-{layout}" if progress is not None else None
-    written = io.season_backfill(spark, games, target, "season_year", seasons_per_batch,
-                                 progress=progress, run_key=run_key, max_batches=max_batches)
-    return {"target": target, "seasons_written": written, "unparsable_dates": left_out}
+    target = f"{root}/{io.fingerprint(raw)}-{layout}"
+    written = io.season_backfill(spark, games, target, "season_year", seasons_per_batch)
+    io.commit_version(spark, root, target)
+    return {"target": target, "seasons_written": written, "unparsable_dates": unparsable_dates(raw).count()}
 
 
 def run_history_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store history games by season (resumable); return the stored table."""
-    key = source_key(source_dir)
-    target = table_path(spark, "history", key, "player_game_off_raw")
     summary = store_history_games(
-        spark, read_table(spark, source_dir, "box_score_history"), target, seasons_per_batch=20,
-        progress=table_path(spark, "_progress", key, "player_game_off_raw"))
+        spark, read_table(spark, source_dir, "box_score_history"),
+        table_path(spark, "history", source_key(source_dir), "player_game_off_raw"))
     LOG.info("history games stored at %s: seasons written %s, lines left out for "
-             "unparsable dates %d", target, summary["seasons_written"],
+             "unparsable dates %d", summary["target"], summary["seasons_written"],
              summary["unparsable_dates"])
-    return spark.read.parquet(target).select(*HISTORY_GAME_COLUMNS)
+    return spark.read.parquet(summary["target"]).select(*HISTORY_GAME_COLUMNS)
 
 
 def load_games(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,9 +230,8 @@ def run_pregame_form(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_box_score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the flagged lines to the quarantine table and return them."""
     report = box_score_quality(read_table(spark, source_dir, "box_score_history"))
-    target = table_path(spark, "quarantine", "box_score_quality")
-    io.table_overwrite(report, target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "quarantine", source_key(source_dir), "box_score_quality")
+    return io.table_overwrite(report, target)
 
 
 def run_player_season_averages(spark: SparkSession, source_dir: str) -> DataFrame:

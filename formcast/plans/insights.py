@@ -147,7 +147,7 @@ def matchup_difficulty(logs: DataFrame, defense: DataFrame, teams_in_league: int
         F.col("abbreviation").alias("_code"),
         F.expr("stack(6, " + ", ".join(f"'{p}', {p}_rank" for p in PROPS)
                + ") AS (_prop, rank)"))
-    joined = per_prop.join(F.broadcast(ranks), (per_prop["opponent"] == ranks["_code"])
+    joined = per_prop.join(ranks, (per_prop["opponent"] == ranks["_code"])
                            & (per_prop["prop_type"] == ranks["_prop"]), "left")
     return joined.select("player_id", "prop_type", "opponent", F.col("rank").cast("int"),
                          (F.lit(teams_in_league) - F.col("rank")).cast("int").alias("difficulty"))

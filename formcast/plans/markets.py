@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formcast.functions import columns as C
 from formcast.operators.selection import asc, desc_num, first_by, latest_by
 from formcast.plans.players import player_lookup
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.odds import decode_events, flatten_odds, latest_event_list, select_slate
 from formcast.sources.tables import read_table
@@ -37,7 +37,7 @@ def odds_quotes(slate: DataFrame, payloads: DataFrame) -> DataFrame:
     The slate is one event list, a size fixed by the league's schedule, so it
     is broadcast both to filter payloads and to attach teams and dates.
     """
-    events = F.broadcast(slate.select("event_id", "home_team", "away_team", "date"))
+    events = slate.select("event_id", "home_team", "away_team", "date")
     wanted = payloads.join(events.select("event_id"), "event_id", "left_semi")
     latest = latest_by(wanted, ["event_id"], "fetched_at")
     flat = flatten_odds(latest).join(events, "event_id")
@@ -56,10 +56,10 @@ def resolve_quotes(quotes: DataFrame, players: DataFrame, teams: DataFrame) -> D
     ids = players.where(F.col("player_name").isNotNull()).select("player_name", "player_id")
     named = quotes.join(ids, "player_name")
     full = teams.select("full_name", "abbreviation")
-    home = F.broadcast(full.select(F.col("full_name").alias("_h"),
-                                   F.col("abbreviation").alias("home_team_abbr")))
-    away = F.broadcast(full.select(F.col("full_name").alias("_a"),
-                                   F.col("abbreviation").alias("away_team_abbr")))
+    home = full.select(F.col("full_name").alias("_h"),
+                                   F.col("abbreviation").alias("home_team_abbr"))
+    away = full.select(F.col("full_name").alias("_a"),
+                                   F.col("abbreviation").alias("away_team_abbr"))
     coded = (named.join(home, named["home_team"] == home["_h"], "left")
                   .join(away, named["away_team"] == away["_a"], "left").drop("_h", "_a"))
     # One pass: the nearest date rides along each name's quotes (a name's
@@ -171,7 +171,7 @@ def unresolved_quotes(quotes: DataFrame, players: DataFrame, teams: DataFrame) -
                    .select(F.lit("player").alias("kind"), "value", "n_quotes"))
     carried = quotes.select(F.explode(F.array_distinct(F.array("home_team", "away_team")))
                             .alias("value"))
-    known = F.broadcast(teams.select(F.col("full_name").alias("_known")))
+    known = teams.select(F.col("full_name").alias("_known"))
     team_miss = (carried.join(known, carried["value"] == known["_known"], "left_anti")
                  .groupBy("value").agg(F.count(F.lit(1)).alias("n_quotes"))
                  .select(F.lit("team").alias("kind"), "value", "n_quotes"))
@@ -224,16 +224,14 @@ def run_odds_event_slate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_odds_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored quotes and return them."""
-    target = table_path(spark, "markets", "lines_stg")
-    io.table_overwrite(MarketInputs(spark, source_dir).quotes(), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "markets", source_key(source_dir), "lines_stg")
+    return io.table_overwrite(MarketInputs(spark, source_dir).quotes(), target)
 
 
 def run_best_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored best lines and return them."""
-    target = table_path(spark, "markets", "lines_raw")
-    io.table_overwrite(MarketInputs(spark, source_dir).best(), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "markets", source_key(source_dir), "lines_raw")
+    return io.table_overwrite(MarketInputs(spark, source_dir).best(), target)
 
 
 def run_line_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,9 +255,8 @@ def run_fixtures_from_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_unresolved_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write unmatched quote names to the quarantine table and return them."""
     m = MarketInputs(spark, source_dir)
-    target = table_path(spark, "quarantine", "unresolved_quotes")
-    io.table_overwrite(unresolved_quotes(m.quotes(), m.players, m.teams), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "quarantine", source_key(source_dir), "unresolved_quotes")
+    return io.table_overwrite(unresolved_quotes(m.quotes(), m.players, m.teams), target)
 
 
 def run_line_movement(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
 from formcast.operators.selection import latest_by
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import feeds, io
 from formcast.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def team_lookup(teams: DataFrame) -> DataFrame:
 
 def team_rosters(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Player ids of each known team, one semi join instead of a query per team."""
-    codes = F.broadcast(teams.select(F.col("abbreviation").alias("_code")))
+    codes = teams.select(F.col("abbreviation").alias("_code"))
     return players.join(codes, players["team"] == codes["_code"], "left_semi").select(
         "team", "player_id", "player_name")
 
@@ -86,16 +86,14 @@ def load_players(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_player_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored player dimension whole and return it."""
-    target = table_path(spark, "dimensions", "player_lkp")
-    io.table_overwrite(load_players(spark, source_dir), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "dimensions", source_key(source_dir), "player_lkp")
+    return io.table_overwrite(load_players(spark, source_dir), target)
 
 
 def run_team_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored team dimension whole and return it."""
-    target = table_path(spark, "dimensions", "team_lkp")
-    io.table_overwrite(team_lookup(read_table(spark, source_dir, "teams")), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "dimensions", source_key(source_dir), "team_lkp")
+    return io.table_overwrite(team_lookup(read_table(spark, source_dir, "teams")), target)
 
 
 def run_team_rosters(spark: SparkSession, source_dir: str) -> DataFrame:

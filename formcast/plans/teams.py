@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
-from formcast.session import table_path
+from formcast.session import source_key, table_path
 from formcast.sources import feeds, io
 from formcast.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def _current_team_rows(responses: DataFrame, endpoint: str, prefix: str) -> Data
 
 
 def _with_team_code(df: DataFrame, teams: DataFrame) -> DataFrame:
-    codes = F.broadcast(teams.select(F.col("team_id").alias("_tid"), "abbreviation"))
+    codes = teams.select(F.col("team_id").alias("_tid"), "abbreviation")
     return df.join(codes, df["team_id"] == codes["_tid"], "left").drop("_tid")
 
 
@@ -102,18 +102,16 @@ def defense_ranks(defense: DataFrame) -> DataFrame:
 
 def run_team_season_offense_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored clean offence table and return it."""
-    target = table_path(spark, "history", "team_season_off_raw")
-    io.table_overwrite(team_season_offense_clean(
+    target = table_path(spark, "history", source_key(source_dir), "team_season_off_raw")
+    return io.table_overwrite(team_season_offense_clean(
         read_table(spark, source_dir, "team_season_offense")), target)
-    return spark.read.parquet(target)
 
 
 def run_team_season_defense_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored clean defence table and return it."""
-    target = table_path(spark, "history", "team_season_def_raw")
-    io.table_overwrite(team_season_defense_clean(
+    target = table_path(spark, "history", source_key(source_dir), "team_season_def_raw")
+    return io.table_overwrite(team_season_defense_clean(
         read_table(spark, source_dir, "team_season_defense")), target)
-    return spark.read.parquet(target)
 
 
 def load_offense(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,16 +126,14 @@ def load_defense(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_team_offense_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored current offence table whole and return it."""
-    target = table_path(spark, "current", "team_offense_raw")
-    io.table_overwrite(load_offense(spark, source_dir), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "current", source_key(source_dir), "team_offense_raw")
+    return io.table_overwrite(load_offense(spark, source_dir), target)
 
 
 def run_team_defense_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored current defence table whole and return it."""
-    target = table_path(spark, "current", "team_defense_raw")
-    io.table_overwrite(load_defense(spark, source_dir), target)
-    return spark.read.parquet(target)
+    target = table_path(spark, "current", source_key(source_dir), "team_defense_raw")
+    return io.table_overwrite(load_defense(spark, source_dir), target)
 
 
 def run_defense_ranks(spark: SparkSession, source_dir: str) -> DataFrame:

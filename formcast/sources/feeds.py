@@ -56,9 +56,9 @@ def latest_answers(responses: DataFrame, endpoint: str,
     """
     ok = answered(responses, endpoint)
     if require_rows:
-        ok = ok.where(F.coalesce(F.size(F.col("payload.resultSets")[0]["rowSet"]), F.lit(0)) > 0)
+        ok = ok.where(F.coalesce(F.size(F.get("payload.resultSets", 0)["rowSet"]), F.lit(0)) > 0)
     slim = ok.select("endpoint", "request_key", "fetched_at",
-                     F.col("payload.resultSets")[0].alias("first_set"))
+                     F.get("payload.resultSets", 0).alias("first_set"))
     return latest_by(slim, list(per), "fetched_at")
 
 

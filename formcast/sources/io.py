@@ -1,13 +1,13 @@
 """Sources and sinks: CSV, JSON and JDBC reads; overwrite, append, season
 backfill and keyed publishing writes.
 
-Writes go through Spark's committers: a table is replaced whole by one job,
-and a partitioned table replaces only the partitions present in the new
-data (dynamic partition overwrite), so reruns are idempotent.
+A stored table is replaced by writing a new version beside the old one and
+then committing it, so a stop at any time leaves a whole table to read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMIT_SCHEMA = "number long, version string"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header row; types are inferred only when no
@@ -57,17 +59,37 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 
 def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
-                    partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``target`` whole."""
-    writer = df.write.mode("overwrite").format(fmt)
+                    partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``target`` whole and return the new one.
+
+    The rows go to a new version folder, which becomes current once it is
+    written; if the job fails, the old table stays. Read the current one with
+    ``stored_table``.
+    """
+    version = f"{target}/v-{uuid.uuid4().hex}"
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+    writer.save(version)
+    commit_version(df.sparkSession, target, version)
+    return df.sparkSession.read.format(fmt).load(version)
+
+
+def stored_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of the table at ``target``."""
+    version = latest_published(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no table is stored at {target}")
+    return spark.read.format(fmt).load(version)
 
 
 def table_append(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Add the rows of ``df`` to the table at ``target``."""
-    df.write.mode("append").format(fmt).save(target)
+    """Add the rows of ``df`` to the current version of the table at ``target``."""
+    version = latest_published(df.sparkSession, target)
+    if version is None:
+        table_overwrite(df, target, fmt)
+    else:
+        df.write.mode("append").format(fmt).save(version)
 
 
 def jdbc_truncate_reload(df: DataFrame, url: str, table: str,
@@ -95,81 +117,63 @@ def fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{row['h']}"
 
 
-def completed_values(spark: SparkSession, progress: str, run_key: str) -> set:
-    """Partition values a backfill of ``run_key`` has already committed."""
-    if not table_exists(spark, progress, "json"):
-        return set()
-    done = spark.read.schema("run_key string, value string").json(progress)
-    return {r[0] for r in done.where(F.col("run_key") == run_key).select("value").collect()}
+def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str,
+                    per_batch: int = 20) -> list:
+    """Write ``df`` to ``target`` partitioned by ``column``, ``per_batch`` values
+    a job, smallest first. Returns the values written.
 
+    ``target`` belongs to one input. Values finished by an earlier run are
+    recorded beside the data and skipped, so a stopped backfill goes on where it
+    was. The rebalance hint lets Spark give large values more writers.
+    """
+    progress = f"{target}/_finished"
+    done = set()
+    if table_exists(spark, progress, "json"):
+        done = {r[0] for r in spark.read.schema("value string").json(progress).collect()}
+    # The set of partition values (seasons) is small and bounded.
+    values = sorted(r[0] for r in df.select(column).distinct().collect())
+    values = [v for v in values if str(v) not in done]
+    for i in range(0, len(values), per_batch):
+        batch = values[i:i + per_batch]
+        (df.where(F.col(column).isin(batch)).hint("rebalance", column).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target))
+        spark.createDataFrame([(str(v),) for v in batch], "value string").coalesce(1) \
+            .write.mode("append").json(progress)
+    return values
 
-def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str,
-                    per_batch: int = 0, progress: str | None = None,
-                    run_key: str | None = None, files_per_partition: int = 4,
-                    max_batches: int | None = None) -> list:
-    """Store ``df`` partitioned by ``column``, replacing only the partitions
-    it contains.
-
-    ``per_batch`` > 0 writes that many partition values per job (smallest
-    first), so a long backfill commits as it goes. With a ``progress`` table
-    and a ``run_key`` (e.g. the input's fingerprint) each committed batch is
-    recorded; a restart of the same run skips the recorded values, so it
-    neither redoes nor doubles them, while a run over changed input (another
-    key) replaces every value. ``max_batches`` stops after that many batches.
-    Returns the partition values written.
-
-    Rows are shuffled by (partition value, a hash of the row modulo
-    ``files_per_partition``): each value is written by several tasks into a
-    few files, and no task holds a whole partition value. The hash is of the
-    row itself, so a retried task writes exactly the same rows.
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make the folder ``version`` the current one of ``root``.
+
+    Commits are only ever added, each with a higher number, so no reader and no
+    stop in between finds ``root`` without a current version.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    commits = _commits(spark, root)
+    number = 1 + (commits.agg(F.max("number")).first()[0] or 0) if commits else 1
+    spark.createDataFrame([(number, version)], COMMIT_SCHEMA).coalesce(1) \
+        .write.mode("append").json(f"{root}/commits")
 
-    def write(part: DataFrame) -> None:
-        (part.repartition(F.col(column), salt).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(target))
 
-    if per_batch <= 0 and progress is None:
-        write(df)
-        return []
-    # The set of partition values (seasons) is small and bounded.
-    values = sorted(r[0] for r in df.select(column).distinct().collect())
-    if progress is not None and run_key is not None:
-        done = completed_values(spark, progress, run_key)
-        values = [v for v in values if str(v) not in done]
-    step = per_batch if per_batch > 0 else max(len(values), 1)
-    written = []
-    for n, i in enumerate(range(0, len(values), step)):
-        if max_batches is not None and n >= max_batches:
-            break
-        batch = values[i:i + step]
-        write(df.where(F.col(column).isin(batch)))
-        written += batch
-        if progress is not None and run_key is not None:
-            spark.createDataFrame([(run_key, str(v)) for v in batch],
-                                  "run_key string, value string").coalesce(1) \
-                .write.mode("append").json(progress)
-    return written
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    if not table_exists(spark, f"{root}/commits", "json"):
+        return None
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
 
 
 def publish_version(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as a new version folder below ``root`` and then point
-    ``root/latest`` at it. A stop before the pointer moves leaves the previous
-    version untouched, so readers never see a partial table."""
-    import uuid
+    """Write ``df`` as a new version below ``root``, make it current and return
+    its folder. A stop in between leaves the previous version current."""
     version = f"{root}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "overwrite").json(f"{root}/latest")
+    commit_version(spark, root, version)
     return version
 
 
 def latest_published(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version below ``root``, or None."""
-    if not table_exists(spark, f"{root}/latest", "json"):
-        return None
-    return spark.read.json(f"{root}/latest").first()["version"]
+    """Folder of the current version below ``root``, or None."""
+    commits = _commits(spark, root)
+    newest = commits.orderBy(F.desc("number")).first() if commits else None
+    return newest["version"] if newest else None
 
 
 class DuplicateKeyError(ValueError):
@@ -183,24 +187,27 @@ def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"key {list(keys)} is not unique, e.g. {dup[0].asDict()}")
 
 
-def keyed_publish(df: DataFrame, keys: Sequence[str], target: str, writer=None) -> str:
-    """Publish a keyed serving table; returns the folder now current.
-
-    The rows are written once, clustered and sorted by key, as a new version
-    below ``target``; the key is then checked on the written files (a cheap
-    aggregate instead of recomputing ``df``) and only a table that passes
-    becomes current (``target/latest``). ``writer``, when given, then receives
-    each partition's rows (an iterator) on the executors, e.g. a batched
-    client of a key-value store.
-    """
-    import uuid
-    spark = df.sparkSession
+def keyed_version(df: DataFrame, keys: Sequence[str], target: str) -> str:
+    """Write a keyed serving table as a new version below ``target``, clustered
+    and sorted by key, check the key on the written files, and return the
+    folder. The version isn't current yet."""
     version = f"{target}/v-{uuid.uuid4().hex}"
     df.repartition(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(version)
-    written = spark.read.parquet(version)
-    assert_unique(written, keys)
+    assert_unique(df.sparkSession.read.parquet(version), keys)
+    return version
+
+
+def make_current(spark: SparkSession, target: str, version: str, writer=None) -> None:
+    """Commit a checked version. ``writer``, when given, first receives each
+    partition's rows (an iterator) on the executors, e.g. a batched client of a
+    key-value store."""
     if writer is not None:
-        written.foreachPartition(writer)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "overwrite").json(f"{target}/latest")
+        spark.read.parquet(version).foreachPartition(writer)
+    commit_version(spark, target, version)
+
+
+def keyed_publish(df: DataFrame, keys: Sequence[str], target: str, writer=None) -> str:
+    """Write, check and commit a keyed serving table; returns the folder now current."""
+    version = keyed_version(df, keys, target)
+    make_current(df.sparkSession, target, version, writer)
     return version

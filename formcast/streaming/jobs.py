@@ -6,9 +6,10 @@
 * ``odds_stream_latest_quotes``: keeps each event's newest odds payload as
   payloads land and serves its flat quotes; a late older fetch is ignored.
 
-Both read the landing folder as a file stream, upsert each micro-batch with
-``foreachBatch`` into a bucketed table, and keep progress in a checkpoint
-below the shared folder, so a restart resumes without loss or doubling.
+Both read the landing folder as a file stream and write each micro-batch,
+reduced to its latest rows, to a folder of its own named by the batch id;
+readers take the latest row per key over all of them. A batch that is run again
+after a stop replaces its own folder only, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from formcast.session import source_key, table_path
 from formcast.sources import io
 from formcast.sources.odds import flatten_odds
 from formcast.sources.tables import GAME_LOGS, ODDS_PAYLOADS
-from formcast.streaming.upsert import BUCKET, upsert_batch
+
+BATCH = "batch"
+
 
 def _run(source: DataFrame, checkpoint: str, handle, available_now: bool):
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
@@ -31,8 +34,27 @@ def _run(source: DataFrame, checkpoint: str, handle, available_now: bool):
     return writer.start()
 
 
+def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Store a micro-batch's rows; running it again gives the same folder."""
+    rows.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+
+
+def stored_game_logs(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of each game log that the stream has stored."""
+    if not io.table_exists(spark, target):
+        return game_log_merge(spark.createDataFrame([], GAME_LOGS))
+    return latest_by(spark.read.parquet(target).drop(BATCH), GAME_KEY, "fetched_at").select(*MERGED_COLUMNS)
+
+
+def stored_payloads(spark: SparkSession, target: str) -> DataFrame:
+    """The newest payload of each event that the stream has stored."""
+    if not io.table_exists(spark, target):
+        return spark.createDataFrame([], ODDS_PAYLOADS)
+    return latest_by(spark.read.parquet(target).drop(BATCH), ["event_id"], "fetched_at")
+
+
 def start_game_log_merge(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                         buckets: int = 64, max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Start the game-log upsert stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(GAME_LOGS)
@@ -40,17 +62,14 @@ def start_game_log_merge(spark: SparkSession, landing: str, target: str, checkpo
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(landing)
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        return latest_by(rows, GAME_KEY, "fetched_at").select(*MERGED_COLUMNS)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, game_log_merge(batch), target, GAME_KEY, reduce, buckets)
+        write_batch(game_log_merge(batch), target, batch_id)
 
     return _run(source, checkpoint, handle, available_now)
 
 
 def start_latest_odds(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                      buckets: int = 16, max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True):
     """Start the newest-payload-per-event stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(ODDS_PAYLOADS)
@@ -58,26 +77,24 @@ def start_latest_odds(spark: SparkSession, landing: str, target: str, checkpoint
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(landing)
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        return latest_by(rows, ["event_id"], "fetched_at")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, reduce(batch), target, ["event_id"], reduce, buckets)
+        write_batch(latest_by(batch, ["event_id"], "fetched_at"), target, batch_id)
 
     return _run(source, checkpoint, handle, available_now)
 
 
 def latest_quotes(state: DataFrame) -> DataFrame:
     """Flat quotes of each event's newest payload."""
-    flat = flatten_odds(state.drop(BUCKET))
+    flat = flatten_odds(state)
     return flat.select(
         "event_id", "fetched_at", F.col("bookmaker").alias("sportsbook_name"), "market",
         C.market_code("market").alias("type"), "player_name", "ou", "odds", "line")
 
 
 def landing_glob(source_dir: str, name: str) -> str:
-    """File-stream path of a landed table's files below a source folder."""
-    return f"{source_dir.rstrip('/')}/{name}*.parquet"
+    """File-stream path of a landed table below a source folder. The stream reads
+    a single file only by a pattern, so this is one that fits nothing else."""
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def run_game_log_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +104,7 @@ def run_game_log_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame
     query = start_game_log_merge(spark, landing_glob(source_dir, "game_logs"), target,
                                  f"{state}/progress")
     query.awaitTermination()
-    return spark.read.parquet(target).select(*MERGED_COLUMNS)
+    return stored_game_logs(spark, target)
 
 
 def run_odds_stream_latest_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +114,4 @@ def run_odds_stream_latest_quotes(spark: SparkSession, source_dir: str) -> DataF
     query = start_latest_odds(spark, landing_glob(source_dir, "odds_payloads"), target,
                               f"{state}/progress")
     query.awaitTermination()
-    if not io.table_exists(spark, target):
-        return spark.createDataFrame([], latest_quotes(
-            spark.createDataFrame([], ODDS_PAYLOADS)).schema)
-    return latest_quotes(spark.read.parquet(target))
+    return latest_quotes(stored_payloads(spark, target))

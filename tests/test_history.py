@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formcast.plans import history as H
 from formcast.plans import history_sql as Q
+from formcast.sources import io
 from formcast.sources.tables import BOX_SCORE_HISTORY, read_table
 from tests.compare import assert_same
 
@@ -118,18 +119,16 @@ def test_future_stats_do_not_change_prior_averages(spark):
     assert left == right
 
 
-def test_stored_by_season_rerun_is_idempotent(spark, raw, tmp_path):
-    target, progress = str(tmp_path / "history_games"), str(tmp_path / "progress")
-    H.store_history_games(spark, raw, target)
-    first = sorted(spark.read.parquet(target).collect())
-    H.store_history_games(spark, raw, target)
-    assert sorted(spark.read.parquet(target).collect()) == first
-    # Batched with progress: a stop after one batch, then a resume.
-    fresh = str(tmp_path / "resumed")
-    part = H.store_history_games(spark, raw, fresh, seasons_per_batch=20, progress=progress,
-                                 max_batches=1)
-    rest = H.store_history_games(spark, raw, fresh, seasons_per_batch=20, progress=progress)
-    assert not set(part["seasons_written"]) & set(rest["seasons_written"])
-    assert sorted(spark.read.parquet(fresh).select(*H.HISTORY_GAME_COLUMNS).collect()) == \
-        sorted(spark.read.parquet(target).select(*H.HISTORY_GAME_COLUMNS).collect())
-    assert rest["unparsable_dates"] > 0
+def test_stored_history_always_matches_its_input(spark, raw, tmp_path):
+    root = str(tmp_path / "history_games")
+    late = raw.where("season >= '2000'")
+
+    def stored(lines):
+        summary = H.store_history_games(spark, lines, root)
+        rows = io.stored_table(spark, root).select(*H.HISTORY_GAME_COLUMNS)
+        assert sorted(rows.collect()) == sorted(H.history_games(lines).select(*H.HISTORY_GAME_COLUMNS).collect())
+        return summary
+
+    assert stored(raw)["unparsable_dates"] > 0
+    assert stored(late)["seasons_written"]  # earlier seasons are gone now
+    assert stored(raw)["seasons_written"] == []  # and back again, without being written anew

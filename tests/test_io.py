@@ -3,6 +3,7 @@ season backfill resume."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from formcast.sources import io
@@ -30,27 +31,17 @@ def test_jdbc_round_trip_embedded(spark, sf_dir):
     assert back.count() == teams.count()
 
 
-def test_season_backfill_resume(spark, tmp_path):
+def test_season_backfill_goes_on_after_a_stop(spark, tmp_path):
     df = spark.range(0, 100).select((F.col("id") % 5).alias("season"), F.col("id"))
-    target, progress = str(tmp_path / "t"), str(tmp_path / "progress")
-    key = io.fingerprint(df)
-    # A stop after the first batch ...
-    first = io.season_backfill(spark, df, target, "season", per_batch=2, progress=progress,
-                               run_key=key, max_batches=1)
-    assert first == [0, 1]
-    # ... and the restart writes only the rest.
-    rest = io.season_backfill(spark, df, target, "season", per_batch=2, progress=progress,
-                              run_key=key)
-    assert rest == [2, 3, 4]
-    assert spark.read.parquet(target).count() == 100
-    # A rerun on the same input writes nothing; changed input rewrites all.
-    assert io.season_backfill(spark, df, target, "season", per_batch=2, progress=progress,
-                              run_key=key) == []
-    changed = df.where("id <> 7")
-    redo = io.season_backfill(spark, changed, target, "season", per_batch=2,
-                              progress=progress, run_key=io.fingerprint(changed))
-    assert redo == [0, 1, 2, 3, 4]
-    assert spark.read.parquet(target).count() == 99
+    target = str(tmp_path / "t")
+    # Season 3 can't be written the first time ...
+    broken = df.withColumn("id", F.when(F.col("season") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stop"):
+        io.season_backfill(spark, broken, target, "season", per_batch=2)
+    # ... and the restart writes only what is missing.
+    assert io.season_backfill(spark, df, target, "season", per_batch=2) == [2, 3, 4]
+    assert io.season_backfill(spark, df, target, "season", per_batch=2) == []
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == list(range(100))
 
 
 def test_publish_version_keeps_previous_until_complete(spark, tmp_path):
@@ -75,6 +66,14 @@ def test_overwrite_and_append(spark, tmp_path):
     target = str(tmp_path / "t")
     io.table_overwrite(spark.range(3), target)
     io.table_append(spark.range(2), target)
-    assert spark.read.parquet(target).count() == 5
-    io.table_overwrite(spark.range(4), target)
-    assert spark.read.parquet(target).count() == 4
+    assert io.stored_table(spark, target).count() == 5
+    assert io.table_overwrite(spark.range(4), target).count() == 4
+    assert io.stored_table(spark, target).count() == 4
+
+
+def test_failed_overwrite_keeps_the_old_table(spark, tmp_path):
+    target = str(tmp_path / "t")
+    io.table_overwrite(spark.range(3), target)
+    with pytest.raises(Exception, match="stop"):
+        io.table_overwrite(spark.range(4).select(F.raise_error(F.lit("stop")).alias("id")), target)
+    assert io.stored_table(spark, target).count() == 3

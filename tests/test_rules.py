@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from formcast.functions import columns as C
 from formcast.plans import history as H
 from formcast.plans import players as P
 from formcast.plans import teams as TM
@@ -117,3 +118,9 @@ def test_odds_decoding_edge_cases(spark):
     when = spark.createDataFrame([("2027-01-10T01:30:00Z",), ("junk",)], "t string")
     assert [r[0] for r in when.select(C.event_date("t")).collect()] == [dt.date(2027, 1, 10),
                                                                         None]
+
+
+def test_only_plain_numbers_count(spark):
+    texts = ["5", "5.0", " -1.5 ", "1e2", ".5", "NaN", "9d", "Infinity", "", None, "1,5", "x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(C.to_number("t").alias("n"))
+    assert [r.n for r in df.collect()] == [5.0, 5.0, -1.5, 100.0, 0.5] + [None] * 7

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.plans.current import MERGED_COLUMNS, game_log_merge
+from formcast.plans.current import game_log_merge
 from formcast.sources.tables import read_table, table_location
 from formcast.streaming import jobs
 
@@ -33,16 +33,20 @@ def test_game_log_stream_equals_batch_merge(spark, sf_dir, tmp_path):
     landing.mkdir()
     _land(table_location(sf_dir, "game_logs"), landing, 5)
     target, progress = str(tmp_path / "table"), str(tmp_path / "progress")
-    q = jobs.start_game_log_merge(spark, str(landing), target, progress, buckets=4,
+    q = jobs.start_game_log_merge(spark, str(landing), target, progress,
                                   max_files_per_trigger=1)
     q.awaitTermination()
-    got = spark.read.parquet(target).select(*MERGED_COLUMNS)
+    got = jobs.stored_game_logs(spark, target)
     want = game_log_merge(read_table(spark, sf_dir, "game_logs"))
     assert sorted(got.collect()) == sorted(want.collect())
     # Restart: nothing new landed, so nothing changes.
-    q = jobs.start_game_log_merge(spark, str(landing), target, progress, buckets=4)
+    q = jobs.start_game_log_merge(spark, str(landing), target, progress)
     q.awaitTermination()
-    assert spark.read.parquet(target).count() == want.count()
+    assert jobs.stored_game_logs(spark, target).count() == want.count()
+    # A batch that is run again after a stop replaces itself.
+    stored = spark.read.parquet(f"{target}/batch=2")
+    jobs.write_batch(spark.createDataFrame(stored.collect(), stored.schema), target, 2)
+    assert sorted(jobs.stored_game_logs(spark, target).collect()) == sorted(want.collect())
 
 
 def test_odds_stream_ignores_late_older_fetch(spark, sf_dir, tmp_path):
@@ -50,11 +54,16 @@ def test_odds_stream_ignores_late_older_fetch(spark, sf_dir, tmp_path):
     landing.mkdir()
     _land(table_location(sf_dir, "odds_payloads"), landing, 4)
     target, progress = str(tmp_path / "table"), str(tmp_path / "progress")
-    q = jobs.start_latest_odds(spark, str(landing), target, progress, buckets=4,
+    q = jobs.start_latest_odds(spark, str(landing), target, progress,
                                max_files_per_trigger=1)
     q.awaitTermination()
-    got = jobs.latest_quotes(spark.read.parquet(target))
+    got = jobs.latest_quotes(jobs.stored_payloads(spark, target))
     payloads = read_table(spark, sf_dir, "odds_payloads")
     latest = payloads.groupBy("event_id").agg(F.max("fetched_at").alias("fetched_at"))
     want = jobs.latest_quotes(payloads.join(latest, ["event_id", "fetched_at"]))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_nothing_landed_gives_empty_tables(spark, tmp_path):
+    assert jobs.stored_game_logs(spark, str(tmp_path / "none")).count() == 0
+    assert jobs.latest_quotes(jobs.stored_payloads(spark, str(tmp_path / "none"))).count() == 0
