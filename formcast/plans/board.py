@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
+from formcast.operators.selection import latest_by
 from formcast.plans.current import load_current, next_fixtures
 from formcast.plans.features import scoring_base
 from formcast.plans.markets import MarketInputs, board_line_extremes
@@ -82,9 +83,11 @@ def serve_lines(board: DataFrame) -> DataFrame:
 
 
 def serve_game_logs(logs: DataFrame) -> DataFrame:
-    """Served game logs: one item per player and game date with the six
-    stats; the matchup label marks that game's own venue."""
-    return logs.select(
+    """Served game logs: one item per player and game date with the six stats
+    and the label of that game's own matchup. Of several games on one date the
+    one with the greatest game id (as text) is served; undated rows are not."""
+    one_a_day = latest_by(logs.where(F.col("game_date").isNotNull()), ["player_id", "game_date"], "game_id")
+    return one_a_day.select(
         F.col("player_id").cast("string").alias("player_id"),
         C.date_key("game_date").alias("date"), "ast", "blk",
         C.matchup_label("away_flag", "opponent").alias("matchup"), "min", "player_name",

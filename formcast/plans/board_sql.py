@@ -70,6 +70,8 @@ SELECT CAST(player_id AS VARCHAR) AS player_id,
        CASE WHEN away_flag = 1 THEN '@' || opponent ELSE opponent END AS matchup, "min",
        player_name, pts, reb, stl, team, tov
 FROM current_game_logs
+WHERE game_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id, game_date ORDER BY game_id DESC) = 1
 """
 
 SERVE_PLAYER_INFO_SQL = "WITH " + PLAYER_LOOKUP_CTE + """

@@ -4,6 +4,7 @@ checks keys."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
 from formcast.plans import board as B
@@ -34,6 +35,14 @@ def test_serve_lines(board, duck):
     io.assert_unique(served, B.SERVE_KEYS["serve_lines"])
 
 
+def test_two_games_on_one_date_give_one_item(spark, sf_dir):
+    logs = load_current(spark, sf_dir).where("game_date is not null").limit(1).cache()
+    both = logs.withColumn("game_id", F.lit("1")).withColumn("pts", F.lit(1).cast("long")).unionByName(
+        logs.withColumn("game_id", F.lit("2")).withColumn("pts", F.lit(2).cast("long"))).unionByName(
+        logs.withColumn("game_date", F.lit(None).cast("date")))
+    assert [r.pts for r in B.serve_game_logs(both).collect()] == [2]
+
+
 def test_serve_game_logs(spark, sf_dir, duck):
     assert_same(B.serve_game_logs(load_current(spark, sf_dir)), duck, Q.SERVE_GAME_LOGS_SQL)
 
