@@ -8,12 +8,14 @@ and published only after their key is checked unique.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
 from formcast.operators.selection import latest_by
-from formcast.plans.current import load_current, next_fixtures
+from formcast.plans.current import AS_OF, load_current, next_fixtures
 from formcast.plans.features import scoring_base
 from formcast.plans.markets import MarketInputs, board_line_extremes
 from formcast.plans.players import load_players
@@ -126,17 +128,17 @@ def publish_together(spark: SparkSession, tables: dict[str, DataFrame], writer=N
 
 # ---------------------------------------------------------------- jobs
 
-def stand_in_board(spark: SparkSession, source_dir: str) -> DataFrame:
+def stand_in_board(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     m = MarketInputs(spark, source_dir)
-    predictions = stand_in_predictions(scoring_base(load_current(spark, source_dir)))
-    fixtures = next_fixtures(read_table(spark, source_dir, "stats_responses"))
+    predictions = stand_in_predictions(scoring_base(load_current(spark, source_dir, as_of)))
+    fixtures = next_fixtures(read_table(spark, source_dir, "stats_responses"), as_of)
     return prediction_board(predictions, m.players, fixtures, m.best())
 
 
-def run_prediction_board(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_prediction_board(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Replace the stored board and return it."""
     target = table_path(spark, "predicting", source_key(source_dir), "predictions_raw")
-    return io.table_overwrite(stand_in_board(spark, source_dir), target)
+    return io.table_overwrite(stand_in_board(spark, source_dir, as_of), target)
 
 
 def run_prediction_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -158,10 +158,10 @@ def player_game_log_lists(logs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def load_current(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_current(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     responses = read_table(spark, source_dir, "stats_responses")
     merged = game_log_merge(read_table(spark, source_dir, "game_logs"))
-    return current_game_logs(merged, player_lookup(responses), next_fixtures(responses))
+    return current_game_logs(merged, player_lookup(responses), next_fixtures(responses, as_of))
 
 
 def run_game_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,16 +185,16 @@ def run_stats_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.result_rows(read_table(spark, source_dir, "stats_responses"))
 
 
-def run_next_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_next_fixtures(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Replace the stored fixtures whole and return them."""
     target = table_path(spark, "current", source_key(source_dir), "next_games")
-    return io.table_overwrite(next_fixtures(read_table(spark, source_dir, "stats_responses")), target)
+    return io.table_overwrite(next_fixtures(read_table(spark, source_dir, "stats_responses"), as_of), target)
 
 
-def run_current_game_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_current_game_logs(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Replace the stored current logs and return them."""
     target = table_path(spark, "current", source_key(source_dir), "player_game_logs_raw")
-    return io.table_overwrite(load_current(spark, source_dir), target)
+    return io.table_overwrite(load_current(spark, source_dir, as_of), target)
 
 
 def run_team_per_game_rates(spark: SparkSession, source_dir: str) -> DataFrame:

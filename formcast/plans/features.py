@@ -17,6 +17,7 @@ the newest game's next-fixture context; current team figures join by code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,7 +169,7 @@ def scoring_base(logs: DataFrame, n: int = 5) -> DataFrame:
     A trade does not restart anything here: the player id is the partition.
     """
     ranked = logs.withColumn("_recency", recency_rank(["player_id"], ["game_date", "game_id"]))
-    newest = F.max_by(F.struct("team", "next_opponent", "next_away_flag", "next_b2b_flag"),
+    newest = F.max_by(F.struct("team", "game_date", "next_opponent", "next_away_flag", "next_b2b_flag"),
                       F.struct("game_date", "game_id"))
     aggs = []
     for s in ALL_AVERAGED:
@@ -176,7 +177,7 @@ def scoring_base(logs: DataFrame, n: int = 5) -> DataFrame:
         aggs.append(F.avg(s).alias(f"{s}_szn_avg"))
     agg = ranked.groupBy("player_id").agg(newest.alias("_ctx"), *aggs)
     return agg.select(
-        "player_id", F.col("_ctx.team").alias("team"),
+        "player_id", F.col("_ctx.team").alias("team"), F.col("_ctx.game_date").alias("last_game"),
         F.col("_ctx.next_opponent").alias("matchup"),
         F.col("_ctx.next_away_flag").alias("away_flag"),
         F.col("_ctx.next_b2b_flag").alias("b2b_flag"),
@@ -184,9 +185,9 @@ def scoring_base(logs: DataFrame, n: int = 5) -> DataFrame:
 
 
 def scoring_features(base: DataFrame, defense: DataFrame, offense: DataFrame,
-                     spec: FeatureSpec) -> DataFrame:
-    """Scoring rows of one target: player id, team, matchup and the same
-    features, in the same order, as training."""
+                     spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Scoring rows of one target: player id, team, matchup, the columns in
+    ``keep`` and the same features, in the same order, as training."""
     opp = defense.select(
         F.col("abbreviation").alias("_opp"),
         *[F.col(CURRENT_NAMES[s]).alias(opponent_column(s)) for s in spec.opponent])
@@ -195,7 +196,7 @@ def scoring_features(base: DataFrame, defense: DataFrame, offense: DataFrame,
         *[F.col(CURRENT_NAMES[s]).alias(f"{s}_per_game") for s in spec.team])
     joined = (base.join(opp, base["matchup"] == opp["_opp"], "left")
                   .join(own, base["team"] == own["_own"], "left"))
-    return joined.select("player_id", "team", "matchup", *spec.features)
+    return joined.select("player_id", "team", "matchup", *keep, *spec.features)
 
 
 def scoring_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

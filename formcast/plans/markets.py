@@ -8,6 +8,8 @@ far more often than others is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,13 @@ BEST_LINE_COLUMNS = ["player_name", "away_team", "away_team_abbr", "home_team",
 SIDES = ["Over", "Under"]
 
 
-def odds_event_slate(odds_events: DataFrame) -> DataFrame:
-    """Events to price from the latest event list (see ``select_slate``)."""
-    return select_slate(decode_events(latest_event_list(odds_events))).select(
+def odds_event_slate(odds_events: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Events to price from the latest event list (see ``select_slate``),
+    without those before ``since`` if it is given."""
+    events = decode_events(latest_event_list(odds_events))
+    if since is not None:
+        events = events.where(F.coalesce(F.col("date") >= F.lit(since), F.lit(True)))
+    return select_slate(events).select(
         "event_id", "feed_position", "home_team", "away_team", "date")
 
 

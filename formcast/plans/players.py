@@ -13,6 +13,8 @@ from formcast.sources.tables import read_table
 
 # Positions in the player-info row: id, display name, position, team code.
 PLAYER_ID_POS, PLAYER_NAME_POS, POSITION_POS, TEAM_CODE_POS = 0, 3, 15, 20
+# Position of the year in which the player's first season starts.
+FROM_YEAR_POS = 23
 
 
 def player_lookup(responses: DataFrame) -> DataFrame:
@@ -21,6 +23,12 @@ def player_lookup(responses: DataFrame) -> DataFrame:
     Per request the latest successful answer with at least one row wins; the
     fields are taken by position from its first row, unchanged.
     """
+    return player_careers(responses).drop("from_year")
+
+
+def player_careers(responses: DataFrame) -> DataFrame:
+    """The player dimension with ``from_year``, where a player's career starts;
+    NULL when the feed gives no whole number."""
     answers = feeds.latest_answers(responses, "player_info", require_rows=True)
     first = answers.select(
         "fetched_at", F.col("first_set.rowSet")[0].alias("row"))
@@ -29,10 +37,11 @@ def player_lookup(responses: DataFrame) -> DataFrame:
         C.to_whole(feeds.at(PLAYER_ID_POS)).alias("player_id"),
         feeds.at(PLAYER_NAME_POS).alias("player_name"),
         feeds.at(POSITION_POS).alias("position"),
-        feeds.at(TEAM_CODE_POS).alias("team"))
+        feeds.at(TEAM_CODE_POS).alias("team"),
+        C.to_whole(feeds.at(FROM_YEAR_POS)).alias("from_year"))
     players = players.where(F.col("player_id").isNotNull())
     return latest_by(players, ["player_id"], "fetched_at").select(
-        "player_id", "player_name", "position", "team")
+        "player_id", "player_name", "position", "team", "from_year")
 
 
 def team_lookup(teams: DataFrame) -> DataFrame:

@@ -92,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "team_season_defense": TEAM_SEASON_DEFENSE,
     "box_score_history": BOX_SCORE_HISTORY,
     "game_logs": GAME_LOGS,
+    "slate_game_logs": GAME_LOGS,
     "stats_responses": STATS_RESPONSES,
     "odds_events": ODDS_EVENTS,
     "odds_payloads": ODDS_PAYLOADS,
