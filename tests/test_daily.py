@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from formcast.plans import board, daily, markets, models
@@ -40,3 +42,15 @@ def test_holdout_error_beats_mean(spark, small_dir):
     training = {r.target: r.n_rows for r in models.run_prop_model_training(spark, small_dir).collect()}
     for t, r in out.items():
         assert 0.18 * training[t] <= r.n_test <= 0.22 * training[t]
+
+
+def test_backfilled_day_sees_only_what_had_landed(spark, small_dir):
+    first, second = dt.date(2027, 1, 9), dt.date(2027, 1, 10)
+    week = sorted(daily.daily_backfill(spark, small_dir, first, second).collect(), key=str)
+    alone = sorted(daily.daily_backfill(spark, small_dir, second, second).collect(), key=str)
+    assert [r for r in week if r.as_of == second] == alone
+    # The first day had no results of the slate yet, as the daily job itself.
+    served = daily.daily_refresh(spark, small_dir, first)
+    assert [r[1:] for r in week if r.as_of == first] == sorted(map(tuple, served.collect()), key=str)
+    # Served dates never lie before their day.
+    assert all(r.date is None or r.date >= int(r.as_of.strftime("%Y%m%d")) for r in week)
