@@ -164,20 +164,32 @@ def load_current(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -
     return current_game_logs(merged, player_lookup(responses), next_fixtures(responses, as_of))
 
 
-def run_game_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the landed batches into the stored keyed table; return it.
+def merge_landed(spark: SparkSession, landed: DataFrame, root: str) -> DataFrame:
+    """Merge the log files that are new since the last run into the keyed table
+    stored at ``root``; return it.
 
-    The latest stored version is read, unioned with the batches and reduced
-    again, so re-applying a batch changes nothing. The result is written as a
-    new version and only then made current, so a stop mid-write loses
-    nothing and a restart simply merges again.
+    Every version of the table lists the files merged into it, and both become
+    current together, so a stop loses nothing and a restart merges the same
+    files again. Without new files the table stays as it is.
     """
+    version = io.latest_published(spark, root)
+    files = io.source_files(landed)
+    if version is None:
+        return spark.read.parquet(io.publish_version(spark, root, game_log_merge(landed), files))
+    known = io.version_sources(spark, version)
+    # File names only: as many as have landed since.
+    new = [row.file for row in files.join(known, "file", "left_anti").collect()]
+    if not new:
+        return spark.read.parquet(version)
+    merged = merge_into(spark.read.parquet(version), game_log_merge(landed.where(io.source_file().isin(new))))
+    files = known.unionByName(files.where(F.col("file").isin(new)))
+    return spark.read.parquet(io.publish_version(spark, root, merged, files))
+
+
+def run_game_log_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored keyed table up to date with the landed files; return it."""
     root = table_path(spark, "current", source_key(source_dir), "player_game_logs_merged")
-    batches = game_log_merge(read_table(spark, source_dir, "game_logs"))
-    current_version = io.latest_published(spark, root)
-    merged = batches if current_version is None else \
-        merge_into(spark.read.parquet(current_version), batches)
-    return spark.read.parquet(io.publish_version(spark, root, merged))
+    return merge_landed(spark, read_table(spark, source_dir, "game_logs"), root)
 
 
 def run_stats_result_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from formcast.functions import columns as C
 from formcast.plans.current import load_current, player_game_log_lists
 from formcast.plans.markets import MarketInputs
 from formcast.plans.teams import load_defense
+from formcast.session import run_concurrently, source_key, table_path
+from formcast.sources import io
 from formcast.sources.tables import PROPS
 
 SPLITS = ["last_5", "last_20", "szn", "h2h"]
@@ -162,6 +164,8 @@ def player_profile(players: DataFrame, logs: DataFrame, lines: DataFrame,
     matchup difficulty and the prop lines. Lists inside are sorted, so the
     document is the same on every run.
     """
+    # Every piece groups by player or by player and prop, so none shuffles again.
+    logs = logs.repartition("player_id")
     info = players.select("player_id", F.struct("player_name", "position", "team").alias("player_info"))
     ten = last_ten_series(logs).groupBy("player_id").agg(
         F.sort_array(F.collect_list(F.struct("seq", "game_date", *PROPS))).alias("game_log_10"))
@@ -223,6 +227,10 @@ def run_matchup_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_player_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logs and lines are stored first, as each of them serves several pieces."""
     m = MarketInputs(spark, source_dir)
-    return player_profile(m.players, load_current(spark, source_dir), average_line(m.best()),
-                          load_defense(spark, source_dir))
+    folder = table_path(spark, "profiles", source_key(source_dir))
+    logs, lines = run_concurrently([
+        lambda: io.table_overwrite(load_current(spark, source_dir), f"{folder}/game_logs"),
+        lambda: io.table_overwrite(average_line(m.best()), f"{folder}/average_lines")])
+    return player_profile(m.players, logs, lines, load_defense(spark, source_dir))

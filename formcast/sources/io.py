@@ -11,11 +11,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = "number long, version string"
+#: Folder within a version; readers of the version skip it for its underscore.
+SOURCES = "_sources"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -160,15 +162,33 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
 
 
-def publish_version(spark: SparkSession, root: str, df: DataFrame) -> str:
+def publish_version(spark: SparkSession, root: str, df: DataFrame, sources: DataFrame | None = None) -> str:
     """Write ``df`` as a new version below ``root``, make it current and return
-    its folder. A stop in between leaves the previous version current."""
+    its folder. A stop in between leaves the previous version current.
+    ``sources`` (see ``source_files``) are the files that went into it."""
     version = f"{root}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
+    if sources is not None:
+        sources.coalesce(1).write.json(f"{version}/{SOURCES}")
     commit_version(spark, root, version)
     return version
 
 
+def source_file() -> Column:
+    """The file a row was read from, with the time of its last change."""
+    return F.concat_ws(" ", "_metadata.file_modification_time", "_metadata.file_path")
+
+
+def source_files(df: DataFrame) -> DataFrame:
+    """(file): the files behind ``df``, a scan of landed files."""
+    return df.select(source_file().alias("file")).distinct()
+
+
+def version_sources(spark: SparkSession, version: str) -> DataFrame:
+    """(file): the files that went into a published version."""
+    return spark.read.schema("file string").json(f"{version}/{SOURCES}")
+
+
 def latest_published(spark: SparkSession, root: str) -> str | None:
     """Folder of the current version below ``root``, or None."""
     commits = _commits(spark, root)

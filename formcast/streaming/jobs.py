@@ -9,7 +9,10 @@
 Both read the landing folder as a file stream and write each micro-batch,
 reduced to its latest rows, to a folder of its own named by the batch id;
 readers take the latest row per key over all of them. A batch that is run again
-after a stop replaces its own folder only, so nothing is lost or doubled.
+after a stop replaces its own folder only, so nothing is lost or doubled. Every
+``COMPACT_EVERY`` batches the rows so far are reduced to one committed table,
+which readers take in place of the batches in it. A table belongs to its
+stream's progress folder: neither may be used with another.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from formcast.sources.odds import flatten_odds
 from formcast.sources.tables import GAME_LOGS, ODDS_PAYLOADS
 
 BATCH = "batch"
+COMPACT_EVERY = 50
+EVENT_KEY = ["event_id"]
 
 
 def _run(source: DataFrame, checkpoint: str, handle, available_now: bool):
@@ -39,23 +44,49 @@ def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
 
+def _compacted(target: str) -> str:
+    return f"{target}_compacted"
+
+
+def stored_rows(spark: SparkSession, target: str) -> DataFrame | None:
+    """Rows of the last compaction and of all batches after it."""
+    if not io.table_exists(spark, target):
+        return None
+    batches, version = spark.read.parquet(target), io.latest_published(spark, _compacted(target))
+    if version is None:
+        return batches
+    done = spark.read.parquet(version)
+    return done.unionByName(batches.where(F.col(BATCH) > done.agg(F.max(BATCH)).first()[0]))
+
+
+def compact(spark: SparkSession, target: str, keys: list[str]) -> None:
+    """Reduce all batches stored so far to the latest row per key."""
+    rows = stored_rows(spark, target)
+    last = rows.agg(F.max(BATCH)).first()[0] if rows else None
+    if last is not None:
+        latest = latest_by(rows.drop(BATCH), keys, "fetched_at").withColumn(BATCH, F.lit(last))
+        io.publish_version(spark, _compacted(target), latest)
+
+
 def stored_game_logs(spark: SparkSession, target: str) -> DataFrame:
     """The latest version of each game log that the stream has stored."""
-    if not io.table_exists(spark, target):
+    rows = stored_rows(spark, target)
+    if rows is None:
         return game_log_merge(spark.createDataFrame([], GAME_LOGS))
-    return latest_by(spark.read.parquet(target).drop(BATCH), GAME_KEY, "fetched_at").select(*MERGED_COLUMNS)
+    return latest_by(rows.drop(BATCH), GAME_KEY, "fetched_at").select(*MERGED_COLUMNS)
 
 
 def stored_payloads(spark: SparkSession, target: str) -> DataFrame:
     """The newest payload of each event that the stream has stored."""
-    if not io.table_exists(spark, target):
+    rows = stored_rows(spark, target)
+    if rows is None:
         return spark.createDataFrame([], ODDS_PAYLOADS)
-    return latest_by(spark.read.parquet(target).drop(BATCH), ["event_id"], "fetched_at")
+    return latest_by(rows.drop(BATCH), EVENT_KEY, "fetched_at")
 
 
 def start_game_log_merge(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the game-log upsert stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(GAME_LOGS)
     if max_files_per_trigger:
@@ -64,13 +95,15 @@ def start_game_log_merge(spark: SparkSession, landing: str, target: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(game_log_merge(batch), target, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, target, GAME_KEY)
 
     return _run(source, checkpoint, handle, available_now)
 
 
 def start_latest_odds(spark: SparkSession, landing: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
+                      available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the newest-payload-per-event stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(ODDS_PAYLOADS)
     if max_files_per_trigger:
@@ -78,7 +111,9 @@ def start_latest_odds(spark: SparkSession, landing: str, target: str, checkpoint
     source = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_by(batch, ["event_id"], "fetched_at"), target, batch_id)
+        write_batch(latest_by(batch, EVENT_KEY, "fetched_at"), target, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, target, EVENT_KEY)
 
     return _run(source, checkpoint, handle, available_now)
 

@@ -10,7 +10,7 @@ from formcast.plans import current as CU
 from formcast.plans import current_sql as Q
 from formcast.plans import players as P
 from formcast.plans import teams as TM
-from formcast.sources import feeds
+from formcast.sources import feeds, io
 from formcast.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -88,6 +88,25 @@ def test_game_log_merge(spark, sf_dir, duck):
     assert_same(merged, duck, Q.GAME_LOG_MERGE_SQL)
 
 
+def test_merge_reads_each_landed_file_once(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "game_logs")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "merged")
+
+    def merge():
+        return CU.merge_landed(spark, spark.read.schema(raw.schema).parquet(landing), root)
+
+    raw.where("REB % 2 = 0").write.parquet(landing)
+    assert sorted(merge().collect()) == sorted(CU.game_log_merge(raw.where("REB % 2 = 0")).collect())
+    version = io.latest_published(spark, root)
+    merge()
+    assert io.latest_published(spark, root) == version  # nothing new, nothing written
+    raw.where("REB % 2 = 1 OR REB IS NULL").write.mode("append").parquet(landing)
+    assert sorted(merge().collect()) == sorted(CU.game_log_merge(raw).collect())
+    sources = io.version_sources(spark, io.latest_published(spark, root))
+    assert sources.count() == sources.distinct().count() == io.source_files(
+        spark.read.schema(raw.schema).parquet(landing)).count()
+
+
 def test_game_log_merge_is_order_and_grouping_free(spark, sf_dir):
     raw = read_table(spark, sf_dir, "game_logs")
     whole = CU.game_log_merge(raw)

@@ -32,6 +32,7 @@ def plans(spark, sf_dir):
             *features.scoring_inputs(spark, sf_dir), features.SPECS["pts"])),
         "best_lines": plan_of(m.best()),
         "hit_rates": plan_of(insights.run_hit_rates(spark, sf_dir)),
+        "player_profile": plan_of(insights.run_player_profile(spark, sf_dir)),
         "prediction_board": plan_of(board.stand_in_board(spark, sf_dir)),
         "player_lookup": plan_of(players.load_players(spark, sf_dir)),
         "current_game_logs": plan_of(load_current(spark, sf_dir)),
@@ -51,6 +52,11 @@ def test_history_windows_share_one_exchange(plans):
     assert plans["training_features_pts"].count("BroadcastHashJoin") == 2
 
 
+def test_profile_builds_its_inputs_once(plans):
+    assert plans["player_profile"].count("FileScan parquet") <= 12
+    assert exchanges(plans["player_profile"]) <= 15
+
+
 def test_feed_filters_reach_the_scan(plans):
     plan = plans["player_lookup"]
     assert "EqualTo(endpoint,player_info)" in plan and "EqualTo(status,200)" in plan

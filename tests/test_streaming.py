@@ -64,6 +64,20 @@ def test_odds_stream_ignores_late_older_fetch(spark, sf_dir, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_compaction_keeps_the_table_and_later_batches(spark, small_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(table_location(small_dir, "game_logs"), landing, 5)
+    target, progress = str(tmp_path / "table"), str(tmp_path / "progress")
+    jobs.start_game_log_merge(spark, str(landing), target, progress, max_files_per_trigger=1,
+                              compact_every=2).awaitTermination()
+    want = game_log_merge(read_table(spark, small_dir, "game_logs"))
+    assert sorted(jobs.stored_game_logs(spark, target).collect()) == sorted(want.collect())
+    # Four of the five batches are in the compacted table, so the fifth alone is read beside it.
+    batches = {r[0] for r in jobs.stored_rows(spark, target).select("batch").distinct().collect()}
+    assert batches == {3, 4}
+
+
 def test_nothing_landed_gives_empty_tables(spark, tmp_path):
     assert jobs.stored_game_logs(spark, str(tmp_path / "none")).count() == 0
     assert jobs.latest_quotes(jobs.stored_payloads(spark, str(tmp_path / "none"))).count() == 0
