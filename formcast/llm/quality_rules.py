@@ -70,27 +70,22 @@ def host_line_removals(docs: DataFrame, max_documents: int = 20, id_col: str = "
     lines that its host repeats are removed; documents that lose none are left out.
 
     Lines are compared without case and outer white space. A line is removed if
-    more than ``max_documents`` documents of the host have it, after as many
-    different lines. The second count tells menus and notices from the lines of
-    a page that is stored in many copies: those follow the same line each time,
-    and are left to de-duplication. A null host is a host of its own.
+    more than ``max_documents`` different documents of the host have it. Documents
+    with the same lines count once, so a page that is stored in many copies is
+    left to de-duplication. A null host is a host of its own.
     """
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     hashes = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
         F.xxhash64(F.lower(F.btrim(line))).alias("line"), F.char_length(F.btrim(line)).alias("chars")))
     lines = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("doc_id"),
                         doc_key(docs[id_col], text).alias("doc_key"),
-                        F.coalesce(F.xxhash64(F.lit(1), host_col), F.lit(0)).alias("host"), hashes.alias("lines"))
-    each = lines.select("doc_id", "doc_key", "host", F.posexplode("lines").alias("position", "at"),
-                        "lines").select(
-        "doc_id", "doc_key", "host", "at.line", "at.chars",
-        F.when(F.col("position") > 0, F.get("lines", F.col("position") - 1)["line"]).otherwise(F.lit(0)).alias("before")) \
-        .where("chars > 0")
-    own = each.groupBy("host", "line", "doc_id", "doc_key").agg(
-        F.sum("chars").alias("chars"), F.min("before").alias("before"))
-    frequent = own.groupBy("host", "line", "before").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("befores")) \
-        .where((F.col("documents") > max_documents) & (F.col("befores") > max_documents))
+                        F.coalesce(F.xxhash64(F.lit(1), host_col), F.lit(0)).alias("host"),
+                        F.filter(hashes, lambda line: line["chars"] > 0).alias("lines"))
+    each = lines.select("doc_id", "doc_key", "host", F.xxhash64("lines").alias("page"), F.explode("lines").alias("at"))
+    own = each.groupBy("host", "at.line", "doc_id", "doc_key").agg(
+        F.sum("at.chars").alias("chars"), F.min("page").alias("page"))
+    frequent = own.select("host", "line", "page").distinct() \
+        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > max_documents)
     return own.join(frequent.select("host", "line"), ["host", "line"], "left_semi") \
         .groupBy("doc_id", "doc_key").agg(F.sum("chars").alias("removed_chars"))
 

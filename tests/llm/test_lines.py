@@ -88,6 +88,19 @@ def test_menu_pages_go_and_copies_stay(spark):
     assert {r.doc_id for r in keep_good_documents(docs).collect()} == {i for i, k in kept.items() if k}
 
 
+def test_host_lines_count_wherever_they_stand(spark):
+    header = "welcome to the shop of all shops with the widest choice of shoes"
+    menu = "home products about contact\nbasket account language help terms\nprivacy and links to all other pages"
+    rows = [(i, f"{header}\n{' '.join(f'word{i}x{k}' for k in range(60))}\n\nall rights reserved\n{menu}", "shop")
+            for i in range(15)]
+    rows += [(100 + i, f"{header}\nonly {i}\n\nall rights reserved\n{menu}", "shop") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    verdicts = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert {i for i, r in verdicts.items() if r.kept} == set(range(15))
+    shared = len(header) + len("all rights reserved") + len(menu.replace("\n", ""))
+    assert {r.removed_chars for r in verdicts.values()} == {shared}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_verdicts(docs).count() == 0 and drop_common_lines(docs).count() == 0
