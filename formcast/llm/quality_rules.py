@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.anchors import window_hashes
+from formcast.llm.common_lines import BLANK
 from formcast.llm.documents import doc_key, keyed_texts, public_id, small_batches
 from formcast.llm.repeated_words import word_units
 
@@ -64,19 +65,23 @@ def repeated_word_counts(hashes: np.ndarray, offsets: np.ndarray, window: int) -
     return covered[offsets[1:]] - covered[offsets[:-1]]
 
 
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANK))))
+
+
 def host_line_removals(docs: DataFrame, max_documents: int = 20, id_col: str = "doc_id",
                        text_col: str = "text", host_col: str = "source") -> DataFrame:
     """(doc_id, doc_key, removed_chars): characters each document loses when
     lines that its host repeats are removed; documents that lose none are left out.
 
-    Lines are compared without case and outer white space. A line is removed if
+    Lines are compared without case and outer ASCII white space. A line is removed if
     more than ``max_documents`` different documents of the host have it. Documents
     with the same lines count once, so a page that is stored in many copies is
     left to de-duplication. A null host is a host of its own.
     """
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     hashes = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
-        F.xxhash64(F.lower(F.btrim(line))).alias("line"), F.char_length(F.btrim(line)).alias("chars")))
+        line_hash(line).alias("line"), F.char_length(F.btrim(line, F.lit(BLANK))).alias("chars")))
     lines = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("doc_id"),
                         doc_key(docs[id_col], text).alias("doc_key"),
                         F.coalesce(F.xxhash64(F.lit(1), host_col), F.lit(0)).alias("host"),

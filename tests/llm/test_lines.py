@@ -101,6 +101,13 @@ def test_host_lines_count_wherever_they_stand(spark):
     assert {r.removed_chars for r in verdicts.values()} == {shared}
 
 
+def test_host_lines_match_across_line_endings(spark):
+    notice = "all rights reserved by the owners of this shop"
+    rows = [(i, f"page {i}{end}{notice}{end}", "shop") for i in range(24) for end in ["\r\n" if i % 2 else "\n"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.removed_chars for r in quality_verdicts(docs).collect()} == {len(notice)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_verdicts(docs).count() == 0 and drop_common_lines(docs).count() == 0
