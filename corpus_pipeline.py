@@ -20,8 +20,9 @@ from formcast.llm.staging import stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep_good_documents(docs)
+    """Documents that pass the quality rules, without lines that their host repeats."""
+    left = keep_good_documents(docs)
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

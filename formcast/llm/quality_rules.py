@@ -71,8 +71,9 @@ def line_hash(line: Column) -> Column:
 
 def host_line_removals(docs: DataFrame, max_documents: int = 20, id_col: str = "doc_id",
                        text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """(doc_id, doc_key, removed_chars): characters each document loses when
-    lines that its host repeats are removed; documents that lose none are left out.
+    """(doc_id, doc_key, removed_chars, host_lines): characters each document loses
+    when lines that its host repeats are removed, and the hashes of these lines;
+    documents that lose none are left out.
 
     Lines are compared without case and outer ASCII white space. A line is removed if
     more than ``max_documents`` different documents of the host have it. Documents
@@ -86,13 +87,14 @@ def host_line_removals(docs: DataFrame, max_documents: int = 20, id_col: str = "
                         doc_key(docs[id_col], text).alias("doc_key"),
                         F.coalesce(F.xxhash64(F.lit(1), host_col), F.lit(0)).alias("host"),
                         F.filter(hashes, lambda line: line["chars"] > 0).alias("lines"))
-    each = lines.select("doc_id", "doc_key", "host", F.xxhash64("lines").alias("page"), F.explode("lines").alias("at"))
+    each = lines.select("doc_id", "doc_key", "host", F.xxhash64("lines").alias("page"),
+                        F.explode("lines").alias("at"))
     own = each.groupBy("host", "at.line", "doc_id", "doc_key").agg(
         F.sum("at.chars").alias("chars"), F.min("page").alias("page"))
     frequent = own.select("host", "line", "page").distinct() \
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > max_documents)
     return own.join(frequent.select("host", "line"), ["host", "line"], "left_semi") \
-        .groupBy("doc_id", "doc_key").agg(F.sum("chars").alias("removed_chars"))
+        .groupBy("doc_id", "doc_key").agg(F.sum("chars").alias("removed_chars"), F.collect_list("line").alias("host_lines"))
 
 
 def quality_verdicts(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
@@ -105,6 +107,14 @@ def quality_verdicts(docs: DataFrame, min_words: int = 20, max_repeat_percent: i
     failed, and not depleted, i.e. the lines that its host repeats hold at most
     ``max_removed`` of its characters in words. A null text has no words and fails.
     """
+    return _judged(docs, min_words, max_repeat_percent, max_documents, max_removed, id_col, text_col,
+                   host_col).drop("host_lines")
+
+
+def _judged(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, max_documents: int = 20,
+            max_removed: float = 0.7, id_col: str = "doc_id", text_col: str = "text",
+            host_col: str = "source") -> DataFrame:
+    """``quality_verdicts`` with the hashes of the lines to remove."""
     removed = host_line_removals(docs, max_documents, id_col, text_col, host_col)
     counts = text_counts(docs, id_col, text_col).join(removed, ["doc_id", "doc_key"], "left")
     failed = (F.col("n_words") < min_words) | \
@@ -114,13 +124,18 @@ def quality_verdicts(docs: DataFrame, min_words: int = 20, max_repeat_percent: i
     total = F.col("word_chars") + F.col("n_words")
     return counts.select(public_id(), "doc_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", gone.alias("removed_chars"), failed.alias("base_failed"),
-                         (~failed & (gone <= max_removed * total)).alias("kept"))
+                         (~failed & (gone <= max_removed * total)).alias("kept"), "host_lines")
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         **rules) -> DataFrame:
-    """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged."""
-    good = quality_verdicts(docs, id_col=id_col, text_col=text_col, **rules).where("kept") \
-        .select(F.col("doc_id").alias("_good_id"), F.col("doc_key").alias("_good_key")).distinct()
-    own = doc_key(docs[id_col], F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    return docs.join(good, docs[id_col].eqNullSafe(good._good_id) & (own == good._good_key), "left_semi")
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, with the lines that
+    their host repeats cut out of the text. Other lines stay as they are."""
+    good = _judged(docs, id_col=id_col, text_col=text_col, **rules).where("kept") \
+        .select(F.col("doc_id").alias("_good_id"), F.col("doc_key").alias("_good_key"),
+                F.col("host_lines").alias("_good_lines")).distinct()
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    joined = docs.join(good, docs[id_col].eqNullSafe(good._good_id) & (doc_key(docs[id_col], text) == good._good_key))
+    left = F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains(good._good_lines, line_hash(line)))
+    cut = F.when(good._good_lines.isNull(), docs[text_col]).otherwise(F.array_join(left, "\n"))
+    return joined.select(*(cut.alias(c) if c == text_col else docs[c] for c in docs.columns))

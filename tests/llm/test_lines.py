@@ -108,6 +108,15 @@ def test_host_lines_match_across_line_endings(spark):
     assert {r.removed_chars for r in quality_verdicts(docs).collect()} == {len(notice)}
 
 
+def test_kept_texts_lose_the_lines_of_their_host(spark):
+    own = "\n".join(f"line {k} of {{0}} with{k} some{k} own{k} words{k} {{0}}" for k in range(5))
+    rows = [(i, f"Menu of the shop\n\n{own.format(i)}\n menu of the shop\t", "shop") for i in range(25)]
+    rows += [(100, f"Menu of the shop\n{own.format(100)}", "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = {i: f"\n{own.format(i)}" for i in range(25)} | {100: rows[-1][1]}
+    assert {r.doc_id: r.text for r in keep_good_documents(docs).collect()} == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_verdicts(docs).count() == 0 and drop_common_lines(docs).count() == 0
