@@ -138,7 +138,8 @@ def redacted_token_counts(docs: DataFrame, tokenizer: str, pattern: str, replace
     """
     trees = stage(build_count_trees(docs, tokenizer, id_col, text_col), "count-trees")
     texts = keyed_texts(docs, id_col, text_col)
-    matching = texts.where(F.col("text").cast("string").rlike(pattern)).dropDuplicates(["doc_id", "doc_key"])
+    # (?U): \w and the like know all letters, as they do where the edits are found.
+    matching = texts.where(F.col("text").cast("string").rlike(f"(?U){pattern}")).dropDuplicates(["doc_id", "doc_key"])
     found = regex.compile(pattern)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from formcast.llm.jobs import MAIL_ADDRESS
 from formcast.llm.token_counts import CountTree, apply_edits, redacted_token_counts
 from formcast.llm.vocabulary import TextEncoder
 from tests.llm.test_tokens import BYTES, SPACES, plain_ids
@@ -43,3 +44,12 @@ def test_redaction(spark):
     expected = [(i, len(plain_ids(BYTES, t)), 0, len(plain_ids(BYTES, t))) for i, t, _ in rows if i != 1]
     expected.append((1, len(plain_ids(BYTES, rows[0][1])), 2, len(plain_ids(BYTES, "write to <mail> or <mail> now"))))
     assert got == sorted(expected, key=str)
+
+
+def test_redaction_of_addresses_beyond_ascii(spark):
+    # Addresses are made up for this test.
+    texts = ["write to é@example.org now", "write to jo@übung.example now", "write to 日本@例え.example now"]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    after = len(plain_ids(BYTES, "write to <mail> now"))
+    got = redacted_token_counts(docs, BYTES, MAIL_ADDRESS, "<mail>").collect()
+    assert sorted((r.doc_id, r.n_edits, r.n_tokens_after) for r in got) == [(i, 1, after) for i in range(3)]
