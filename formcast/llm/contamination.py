@@ -111,13 +111,44 @@ def banded_edits(item: bytes, text: bytes, begin: int, end: int, low: int, width
     return int(costs.min()), int(costs.argmin())
 
 
-def item_blocks(items: DataFrame, item_col: str, text_col: str, least_chars: int,
-                limit: int) -> Iterator[list[tuple]]:
-    """Distinct items in blocks of about ``limit`` bytes."""
+class LineItems:
+    """Short items, found where they fill whole lines."""
+
+    def __init__(self, texts: list[bytes], first: int):
+        self.items: dict[bytes, list[int]] = {}
+        for item, text in enumerate(texts, first):
+            self.items.setdefault(b" ".join(text.lower().split()), []).append(item)
+        self.longest = max(map(len, self.items), default=0)
+
+    def matches(self, data: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item, start, 0) of the first match of each item in each row."""
+        for row in range(len(offsets) - 1 if self.items else 0):
+            lines, at = [], 0
+            for line in data[offsets[row]:offsets[row + 1]].split(b"\n"):
+                if words := line.lower().split():
+                    lines.append((at + len(line) - len(line.lstrip()), b" ".join(words)))
+                at += len(line) + 1
+            found: dict[int, int] = {}
+            for i, (start, key) in enumerate(lines):
+                while len(key) <= self.longest:
+                    for item in self.items.get(key, ()):
+                        found.setdefault(item, start)
+                    i += 1
+                    if i == len(lines):
+                        break
+                    key += b" " + lines[i][1]
+            for item, start in found.items():
+                yield row, item, start, 0
+
+
+def item_blocks(items: DataFrame, item_col: str, text_col: str, limit: int) -> Iterator[list[tuple]]:
+    """Distinct items with a text, in blocks of about ``limit`` bytes."""
     block, size = [], 0
     rows = items.select(F.col(item_col).alias("id"), F.col(text_col).cast("binary").alias("text")) \
-        .where(F.octet_length("text") >= least_chars).distinct().orderBy("id", "text")
+        .where(F.col("text").isNotNull()).distinct().orderBy("id", "text")
     for row in rows.toLocalIterator():
+        if not row.text.strip():
+            continue
         block.append((row.id, bytes(row.text)))
         size += len(row.text)
         if size >= limit:
@@ -135,9 +166,10 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, least
     One row for each document and item, with its best match: ``start`` is the
     byte where it begins (give or take its edits), ``edits`` the bytes changed,
     up to ``max_edits`` of the item's length. Case of A-Z and kinds of white
-    space don't count. Items under ``least_chars`` bytes are left out, as
-    ordinary text contains them too; so are null ones. Items are broadcast in
-    blocks of ``block_bytes``, so a benchmark of any size can be searched.
+    space don't count. Ordinary text contains items under ``least_chars`` bytes
+    too, so these must fill whole lines, unchanged. Null and blank items are left
+    out. Items are broadcast in blocks of ``block_bytes``, so a benchmark of any
+    size can be searched.
     """
     spark, texts, out = docs.sparkSession, keyed_texts(docs, id_col, text_col), None
     id_type = dict(items.dtypes)[item_col]
@@ -146,7 +178,10 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, least
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 data, offsets = binary_parts(batch.column("text"))
-                found = list(shared.value.matches(data.tobytes().translate(_PLAIN), offsets))
+                long, short = shared.value
+                found = list(short.matches(data.tobytes(), offsets))
+                if long:
+                    found += long.matches(data.tobytes().translate(_PLAIN), offsets)
                 if found:
                     row, item, start, edits = map(np.array, zip(*found))
                     yield pa.RecordBatch.from_arrays([
@@ -155,8 +190,11 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, least
                         names=["doc_id", "doc_key", "item", "start", "edits"])
         return run
 
-    for block in item_blocks(items, item_col, item_text_col, least_chars, block_bytes):
-        shared = spark.sparkContext.broadcast(ItemBlock([text for _, text in block], max_edits))
+    for block in item_blocks(items, item_col, item_text_col, block_bytes):
+        block.sort(key=lambda row: len(row[1]) < least_chars)
+        long = [text for _, text in block if len(text) >= least_chars]
+        short = LineItems([text for _, text in block[len(long):]], len(long))
+        shared = spark.sparkContext.broadcast((ItemBlock(long, max_edits) if long else None, short))
         names = spark.createDataFrame([(i, row[0]) for i, row in enumerate(block)], f"item int, item_id {id_type}")
         part = texts.mapInArrow(search(shared), MATCH_SCHEMA).join(names, "item")
         out = part if out is None else out.unionByName(part)

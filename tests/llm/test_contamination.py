@@ -69,3 +69,15 @@ def test_odd_rows_and_empty_tables(spark):
     assert remove_contaminated(docs, items).count() == len([1 for i, _ in rows if i not in found])
     assert find_items(docs, items.limit(0)).count() == 0
     assert find_items(docs.limit(0), items).count() == 0
+
+
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_short_items_fill_whole_lines(spark, block_bytes):
+    # Questions are made up for this test.
+    items = [(1, "How deep is the lake?"), (2, "Who won?\nNobody."), (3, " "), (4, "x" * 9 + " and a much longer question " * 3)]
+    docs = [(1, "Quiz\n  how deep is\tthe lake? \r\n12 m", ""), (2, "who won?\r\n\r\nnobody.", ""),
+            (3, "He asked: How deep is the lake? Nobody knew.", ""), (4, "é\nWho won? Nobody.", ""), (5, None, "")]
+    found = find_items(spark.createDataFrame(docs, SCHEMA).coalesce(1),
+                       spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+    assert sorted((r.doc_id, r.item_id, r.start, r.edits) for r in found.collect()) == \
+        [(1, 1, 7, 0), (2, 2, 0, 0), (4, 2, 3, 0)]
