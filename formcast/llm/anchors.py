@@ -28,7 +28,7 @@ CHUNK_BITS = 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two neighbouring pieces from the hashes of each."""
     out = left * _A
     out ^= out >> np.uint64(32)
@@ -45,14 +45,14 @@ def window_hashes(units: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     out, covered = units, 1
     while covered * 2 <= length:
-        out = _joined(out[:len(out) - covered], out[covered:])
+        out = joined(out[:len(out) - covered], out[covered:])
         covered *= 2
     if covered < length:  # two overlapping pieces cover the rest
-        out = _joined(out[:n], out[length - covered:][:n])
+        out = joined(out[:n], out[length - covered:][:n])
     return out
 
 
-def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     n, covered = len(values) - width + 1, 1
     while covered * 2 <= width:
         values = np.minimum(values[:len(values) - covered], values[covered:])
@@ -83,7 +83,7 @@ def segments(units: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     # The place in the low bits: the leftmost of equal hashes is the smallest.
     low = np.uint64(max(len(grams), 1).bit_length())
     place = np.arange(len(grams), dtype=np.uint64)
-    minima = _window_minima((grams >> low << low) | place, width)
+    minima = window_minima((grams >> low << low) | place, width)
     chosen = (minima & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     last = np.r_[first[1:], len(chosen)] - 1

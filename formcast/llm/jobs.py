@@ -1,4 +1,4 @@
-"""Jobs over the landed tables ``documents``, ``labels`` and ``benchmark``.
+"""Jobs over the landed tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each applies one operator with production settings to the whole table and sums
 up its result: texts as SHA-256, token ids as CRC-32. Tokenizer files are looked
@@ -16,6 +16,7 @@ from formcast.llm.common_lines import drop_common_lines
 from formcast.llm.contamination import find_items
 from formcast.llm.documents import read_table
 from formcast.llm.near_duplicates import near_duplicate_groups
+from formcast.llm.nearest_neighbours import nearest_neighbours
 from formcast.llm.packing import pack_documents
 from formcast.llm.quality_model import score_quality
 from formcast.llm.quality_rules import quality_verdicts
@@ -98,3 +99,8 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     write_token_files(read_table(spark, folder, "documents"), target,
                       tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=2)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for one in twenty of all."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
