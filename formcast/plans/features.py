@@ -153,7 +153,7 @@ def training_inputs(spark: SparkSession, source_dir: str, stored_games: str | No
     line. Without it the raw lines are read, and the season filter still
     runs before the first shuffle.
     """
-    games = spark.read.parquet(stored_games) if stored_games else load_games(spark, source_dir)
+    games = io.stored_table(spark, stored_games) if stored_games else load_games(spark, source_dir)
     base = training_base(games)
     defense = team_season_defense_clean(read_table(spark, source_dir, "team_season_defense"))
     offense = team_season_offense_clean(read_table(spark, source_dir, "team_season_offense"))

@@ -94,6 +94,19 @@ def table_append(df: DataFrame, target: str, fmt: str = "parquet") -> None:
         df.write.mode("append").format(fmt).save(version)
 
 
+def append_batch(df: DataFrame, target: str, column: str, batch: str) -> DataFrame:
+    """Add ``df`` to the table at ``target`` as the batch named ``batch``, a value of
+    the partition column ``column``; returns the stored rows of the batch.
+
+    Running a batch again replaces its rows, so none are doubled. Read all batches
+    with ``spark.read.parquet(target)``.
+    """
+    df.withColumn(column, F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(column).parquet(target)
+    stored = df.sparkSession.read.schema(df.schema.add(column, "string")).parquet(target)
+    return stored.where(F.col(column) == batch).drop(column)
+
+
 def jdbc_truncate_reload(df: DataFrame, url: str, table: str,
                          properties: dict | None = None) -> None:
     """Empty a database table, keep its definition, and refill it in one job."""

@@ -58,6 +58,9 @@ GAME_LOGS = T.StructType(_fields(
     + [(name.upper(), dtype) for name, dtype in _BOX_LAYOUT]
     + [("PLUS_MINUS", _L), ("fetched_at", _TS)]))
 
+SEASON_ROSTERS = T.StructType(_fields([
+    ("player_id", _L), ("player_name", _S), ("season", _L), ("team", _S), ("from_date", _S), ("to_date", _S)]))
+
 RESULT_SET = T.StructType(_fields([
     ("name", _S), ("headers", T.ArrayType(_S)), ("rowSet", T.ArrayType(T.ArrayType(_S)))]))
 
@@ -93,6 +96,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "box_score_history": BOX_SCORE_HISTORY,
     "game_logs": GAME_LOGS,
     "slate_game_logs": GAME_LOGS,
+    "season_rosters": SEASON_ROSTERS,
     "stats_responses": STATS_RESPONSES,
     "odds_events": ODDS_EVENTS,
     "odds_payloads": ODDS_PAYLOADS,
