@@ -13,15 +13,14 @@ because hash partitioning on a subset of the window keys already clusters them.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
 from formcast.operators.windows import played_day_before, prior_average_columns, series_window
-from formcast.session import source_key, table_path
+from formcast.session import cut_lineage, source_key, table_path
 from formcast.sources import io
 from formcast.sources.tables import BOX_COUNTS, BOX_PCTS, BOX_SCORE_HISTORY, read_table
 
@@ -191,32 +190,69 @@ def history_team_season_rates(games: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored jobs
 
-def store_history_games(spark: SparkSession, raw: DataFrame, root: str,
-                        seasons_per_batch: int = 20) -> dict:
-    """Store history games below ``root``, partitioned by season_year, make
-    them current and return a summary.
+def store_history_games(spark: SparkSession, raw: DataFrame, root: str) -> dict:
+    """Make the table stored below ``root``, partitioned by season_year, hold the
+    games of ``raw``; return a summary.
 
-    Each input has a folder of its own, named by its fingerprint and the output
-    layout. Seasons are committed in batches; a restart after a stop skips those
-    already there, and readers keep the previous table until all are written.
+    The games are worked out once. A season with the same rows as before keeps its
+    files, so a corrected line costs one season. A restart after a stop skips the
+    seasons already written, and readers keep the previous table until all are.
     """
-    games = history_games(raw)
-    layout = hashlib.sha1(games.schema.simpleString().encode()).hexdigest()[:8]
-    target = f"{root}/{io.fingerprint(raw)}-{layout}"
-    written = io.season_backfill(spark, games, target, "season_year", seasons_per_batch)
-    io.commit_version(spark, root, target)
-    return {"target": target, "seasons_written": written, "unparsable_dates": unparsable_dates(raw).count()}
+    games = cut_lineage(history_games(raw), f"history_games/{source_key(root)}")
+    written = io.write_partitions(games, root, "season_year", io.partition_prints(games, "season_year"))
+    return {"target": root, "seasons_written": written, "unparsable_dates": unparsable_dates(raw).count()}
+
+
+def season_changes(spark: SparkSession, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+    """(season_year, n_before, n_after, rewritten): how two states of the stored games
+    differ, by their fingerprints (see ``sources.io.stored_prints``)."""
+    def rows(mark: str | None) -> int:
+        return int(mark.split("-")[0]) if mark else 0
+
+    return spark.createDataFrame(
+        [(int(s), rows(before.get(s)), rows(after.get(s)), before.get(s) != after.get(s))
+         for s in sorted({*before, *after})],
+        "season_year int, n_before bigint, n_after bigint, rewritten boolean")
 
 
 def run_history_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store history games by season (resumable); return the stored table."""
+    """Bring the stored history games up to date and return them."""
     summary = store_history_games(
         spark, read_table(spark, source_dir, "box_score_history"),
         table_path(spark, "history", source_key(source_dir), "player_game_off_raw"))
     LOG.info("history games stored at %s: seasons written %s, lines left out for "
              "unparsable dates %d", summary["target"], summary["seasons_written"],
              summary["unparsable_dates"])
-    return spark.read.parquet(summary["target"]).select(*HISTORY_GAME_COLUMNS)
+    return io.stored_table(spark, summary["target"]).select(*HISTORY_GAME_COLUMNS)
+
+
+def season_players(games: DataFrame, precision: int = 14) -> DataFrame:
+    """(season_year, players): a sketch of each season's player names. Sketches can be
+    merged, so they answer for any seasons together."""
+    return games.groupBy("season_year").agg(F.hll_sketch_agg("player_name", precision).alias("players"))
+
+
+def players_over_season_ranges(sketches: DataFrame) -> DataFrame:
+    """Approximate number of distinct players from each season to each later one.
+
+    Seasons are few. For each last season, one more is merged at a time.
+    """
+    last = sketches.select(F.col("season_year").alias("last_season"))
+    back = Window.partitionBy("last_season").orderBy(F.desc("season_year"))
+    ranges = sketches.join(last, F.col("season_year") <= F.col("last_season"))
+    return ranges.select(F.col("season_year").alias("first_season"), "last_season",
+                         F.hll_sketch_estimate(F.hll_union_agg("players").over(back)).alias("players_approx"))
+
+
+def run_players_over_season_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch the seasons that are new or changed, keep the others' sketches, and
+    answer every range from the stored ones."""
+    games = run_history_games(spark, source_dir)
+    folder = ("history", source_key(source_dir))
+    prints = io.stored_prints(spark, table_path(spark, *folder, "player_game_off_raw"))
+    sketches = table_path(spark, *folder, "season_players")
+    io.write_partitions(season_players(games), sketches, "season_year", {int(s): mark for s, mark in prints.items()})
+    return players_over_season_ranges(io.stored_table(spark, sketches))
 
 
 def load_games(spark: SparkSession, source_dir: str) -> DataFrame:

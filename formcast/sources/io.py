@@ -11,11 +11,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "number long, version string"
+#: ``parts`` are the folders of a version that count, or null if all of it does.
+COMMIT_SCHEMA = "number long, version string, parts array<string>"
+#: Partition column that tells apart the contents a partition has had.
+PRINT = "print"
 #: Folder within a version; readers of the version skip it for its underscore.
 SOURCES = "_sources"
 
@@ -79,10 +82,13 @@ def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
 
 def stored_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """The current version of the table at ``target``."""
-    version = latest_published(spark, target)
-    if version is None:
+    newest = _newest_commit(spark, target)
+    if newest is None:
         raise FileNotFoundError(f"no table is stored at {target}")
-    return spark.read.format(fmt).load(version)
+    if newest["parts"] is not None:
+        folders = [f"{newest['version']}/{part}" for part in newest["parts"]]
+        return spark.read.option("basePath", newest["version"]).format(fmt).load(folders).drop(PRINT)
+    return spark.read.format(fmt).load(newest["version"])
 
 
 def table_append(df: DataFrame, target: str, fmt: str = "parquet") -> None:
@@ -157,15 +163,56 @@ def season_backfill(spark: SparkSession, df: DataFrame, target: str, column: str
     return values
 
 
-def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    """Make the folder ``version`` the current one of ``root``.
+def partition_prints(df: DataFrame, column: str) -> dict:
+    """Fingerprint of each partition: its row count and an order-free sum of row hashes."""
+    values = [F.col(c) for c in df.columns]
+    nulls = F.concat(*[F.when(c.isNull(), "0").otherwise("1") for c in values])
+    rows = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"),
+                                  F.sum(F.xxhash64(*values, nulls).cast("decimal(38,0)")).alias("h"))
+    return {r[column]: f"{r['n']}-{r['h']}" for r in rows.collect()}
+
+
+def write_partitions(rows: DataFrame, root: str, column: str, prints: dict, per_batch: int = 40) -> list:
+    """Make the table at ``root`` consist of the partitions in ``prints``, a
+    fingerprint for each value of ``column``. Returns the values written.
+
+    A partition with that fingerprint which is stored already, by this run or any
+    earlier one, is taken as it is; ``rows`` has the others. They are written
+    ``per_batch`` values a job, and each job is recorded, so a stopped run goes on
+    where it was. Readers keep the previous table until all are there.
+    """
+    spark, target, ledger = rows.sparkSession, f"{root}/partitions", f"{root}/written"
+    done = {r[0] for r in spark.read.schema("part string").json(ledger).collect()} \
+        if table_exists(spark, ledger, "json") else set()
+    parts = {value: f"{column}={value}/{PRINT}={mark}" for value, mark in prints.items()}
+    missing = sorted(value for value, part in parts.items() if part not in done)
+    for i in range(0, len(missing), per_batch):
+        batch = missing[i:i + per_batch]
+        marks = spark.createDataFrame([(v, prints[v]) for v in batch], f"{column} {dict(rows.dtypes)[column]}, {PRINT} string")
+        rows.where(F.col(column).isin(batch)).join(F.broadcast(marks), column).hint("rebalance", column) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column, PRINT).parquet(target)
+        spark.createDataFrame([(parts[v],) for v in batch], "part string").coalesce(1).write.mode("append").json(ledger)
+    if missing or stored_prints(spark, root) != {str(v): p for v, p in prints.items()}:
+        commit_version(spark, root, target, sorted(parts.values()))
+    return missing
+
+
+def stored_prints(spark: SparkSession, root: str) -> dict[str, str]:
+    """Fingerprint of each partition of the current table, by its value as text."""
+    newest = _newest_commit(spark, root)
+    pairs = [part.split("/") for part in (newest["parts"] or [])] if newest else []
+    return {value.split("=", 1)[1]: mark.split("=", 1)[1] for value, mark in pairs}
+
+
+def commit_version(spark: SparkSession, root: str, version: str, parts: list[str] | None = None) -> None:
+    """Make the folder ``version`` the current one of ``root``, or its ``parts``.
 
     Commits are only ever added, each with a higher number, so no reader and no
     stop in between finds ``root`` without a current version.
     """
     commits = _commits(spark, root)
     number = 1 + (commits.agg(F.max("number")).first()[0] or 0) if commits else 1
-    spark.createDataFrame([(number, version)], COMMIT_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(number, version, parts)], COMMIT_SCHEMA).coalesce(1) \
         .write.mode("append").json(f"{root}/commits")
 
 
@@ -204,11 +251,16 @@ def version_sources(spark: SparkSession, version: str) -> DataFrame:
 
 def latest_published(spark: SparkSession, root: str) -> str | None:
     """Folder of the current version below ``root``, or None."""
-    commits = _commits(spark, root)
-    newest = commits.orderBy(F.desc("number")).first() if commits else None
+    newest = _newest_commit(spark, root)
     return newest["version"] if newest else None
 
 
+def _newest_commit(spark: SparkSession, root: str) -> Row | None:
+    commits = _commits(spark, root)
+    # Two runs that commit at once get the same number; the name decides for every reader.
+    return commits.orderBy(F.desc("number"), F.desc("version")).first() if commits else None
+
+
 class DuplicateKeyError(ValueError):
     """A table about to be published has a key value more than once."""
 

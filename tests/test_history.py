@@ -130,5 +130,36 @@ def test_stored_history_always_matches_its_input(spark, raw, tmp_path):
         return summary
 
     assert stored(raw)["unparsable_dates"] > 0
-    assert stored(late)["seasons_written"]  # earlier seasons are gone now
+    assert stored(late)["seasons_written"] == []  # earlier seasons are gone now, the others stay as they were
     assert stored(raw)["seasons_written"] == []  # and back again, without being written anew
+
+
+def test_a_correction_rewrites_its_season_only(spark, raw, tmp_path):
+    root = tmp_path / "history_games"
+
+    def files():
+        return {str(f.relative_to(root)): f.stat().st_mtime_ns for f in root.rglob("partitions/**/*.parquet")}
+
+    first = H.store_history_games(spark, raw, str(root))
+    before, prints = files(), io.stored_prints(spark, str(root))
+    assert len(first["seasons_written"]) == len(prints) > 70
+    line = raw.where("season = '1995-96' and length(game_date) = 12").first()["_c0"]
+    corrected = raw.withColumn("ast", F.when(F.col("_c0") == line, 99).otherwise(F.col("ast")))
+    assert H.store_history_games(spark, corrected, str(root))["seasons_written"] == [1996]
+    after = files()
+    assert before.items() <= after.items() and all("season_year=1996" in f for f in after.keys() - before.keys())
+    rows = io.stored_table(spark, str(root)).select(*H.HISTORY_GAME_COLUMNS)
+    assert rows.exceptAll(H.history_games(corrected)).count() == 0
+    changes = H.season_changes(spark, prints, io.stored_prints(spark, str(root))).where("rewritten").collect()
+    assert [(r.season_year, r.n_before - r.n_after) for r in changes] == [(1996, 0)]
+
+
+def test_players_of_season_ranges(spark, games, sf_dir):
+    names = {}
+    for r in games.select("season_year", "player_name").distinct().collect():
+        names.setdefault(r.season_year, set()).add(r.player_name)
+    rows = H.run_players_over_season_ranges(spark, sf_dir).collect()
+    assert len(rows) == len({tuple(r[:2]) for r in rows}) == len(names) * (len(names) + 1) // 2
+    for first, last, approx in rows:
+        exact = len(set().union(*(names.get(s, ()) for s in range(first, last + 1))))
+        assert abs(approx - exact) <= (1 if exact < 20 else 0.05 * exact)
