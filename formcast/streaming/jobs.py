@@ -59,12 +59,14 @@ def stored_rows(spark: SparkSession, target: str) -> DataFrame | None:
     return done.unionByName(batches.where(F.col(BATCH) > done.agg(F.max(BATCH)).first()[0]))
 
 
-def compact(spark: SparkSession, target: str, keys: list[str]) -> None:
-    """Reduce all batches stored so far to the latest row per key."""
+def compact(spark: SparkSession, target: str, keys: list[str], newest: str = "fetched_at") -> None:
+    """Reduce all batches stored so far to the latest row per key, by ``newest``."""
     rows = stored_rows(spark, target)
     last = rows.agg(F.max(BATCH)).first()[0] if rows else None
     if last is not None:
-        latest = latest_by(rows.drop(BATCH), keys, "fetched_at").withColumn(BATCH, F.lit(last))
+        columns = [c for c in rows.columns if c != BATCH]
+        latest = latest_by(rows, keys, newest, [*columns, BATCH] if newest == BATCH else columns) \
+            .select(*columns).withColumn(BATCH, F.lit(last))
         io.publish_version(spark, _compacted(target), latest)
 
 
