@@ -20,12 +20,30 @@ from formcast.llm.repeated_bytes import eight_bytes
 
 GRAM = 10
 _FILTER_BITS = 22
+#: Shared q-grams that are counted at once.
+MOST_HITS = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Lower-case A-Z, and every ASCII white space as a space.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
+_SYMBOL = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 MATCH_SCHEMA = "doc_id long, doc_key long, item int, start long, edits int"
 
 
+def squeezed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Plain text with one space for every run of white space and no more than three of
+    any other symbol in a row, where its rows begin, and the place each byte had.
+
+    Indentation and ruled lines are alike everywhere, so their q-grams tell nothing.
+    """
+    data = np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8)
+    kept = np.ones(len(data), bool)
+    kept[1:] = (data[1:] != 32) | (data[:-1] != 32)
+    again = data[1:] == data[:-1]
+    kept[3:] &= ~(again[2:] & again[1:-1] & again[:-2] & _SYMBOL[data[3:]]) if len(data) > 3 else True
+    kept[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return data[kept], np.r_[0, np.cumsum(kept)][offsets], np.flatnonzero(kept)
+
+
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the q-gram at every place where one fits."""
     words, n = eight_bytes(data), max(len(data) - GRAM + 1, 0)
@@ -38,9 +56,9 @@ class ItemBlock:
     """Items with an index of their q-grams."""
 
     def __init__(self, texts: list[bytes], max_edits: float):
-        self.texts = [text.translate(_PLAIN) for text in texts]
+        self.texts = [squeezed(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0].tobytes() for t in texts]
         self.sizes = np.array([len(t) for t in self.texts])
-        # The bound must stay positive, so short items may have fewer edits.
+        # The bound must stay positive, so short items may have fewer edits or none.
         self.edits = np.minimum(self.sizes * max_edits, (self.sizes - GRAM) // GRAM).astype(np.int64)
         self.least = self.sizes + 1 - GRAM - self.edits * GRAM
         grams = [gram_hashes(np.frombuffer(t, np.uint8)) for t in self.texts]
@@ -59,28 +77,45 @@ class ItemBlock:
         known = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         right = self.grams[known] == grams[at]
         at, known = at[right], known[right]
-        hit, nth = ragged(self.count[known])
-        entry = self.first[known][hit] + nth
-        at, item = at[hit], self.item[entry]
-        row = np.searchsorted(offsets, at, side="right") - 1
-        # Edits move a match by as many diagonals at most, so it lies whole in one
-        # of the bands, each twice as wide as the step to the next one.
-        step = self.edits[item] + 1
-        diagonal = at - self.place[entry] + int(self.sizes.max())
-        keys = np.concatenate([np.column_stack([row, item, diagonal // step - back]) for back in (0, 1)])
-        order = np.lexsort(keys.T[::-1])
-        keys = keys[order]
-        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]) if len(keys) else order
-        counts = np.diff(np.r_[starts, len(keys)])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for row, item, band in keys[starts[counts >= self.least[keys[starts, 1]]]].tolist():
+        for row, item, low in self._bands(at, known, offsets):
             step = int(self.edits[item]) + 1
-            low = band * step - int(self.sizes.max())
             found = self._align(text, int(offsets[row]), int(offsets[row + 1]), item, low, 2 * step)
             if found and found < best.get((row, item), (step, 0)):
                 best[row, item] = found
         for (row, item), (edits, start) in best.items():
-            yield row, item, start - int(offsets[row]), edits
+            yield row, item, start, edits
+
+    def _bands(self, at: np.ndarray, known: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(row, item, lowest diagonal) of the bands that reach the bound.
+
+        Edits move a match by as many diagonals at most, so it lies whole in one of the
+        bands, each twice as wide as the step to the next one. Bands are counted a
+        stretch of the text at a time, so common q-grams cost time but no memory.
+        """
+        hits = np.r_[0, np.cumsum(self.count[known])]
+        reach = int(self.sizes.max() + 2 * self.edits.max() + 2)
+        start = -reach
+        while start < int(offsets[-1]):
+            first = int(np.searchsorted(at, start))
+            full = int(np.searchsorted(hits, hits[first] + MOST_HITS))
+            stop = max(int(at[full]), start + reach) if full < len(at) else int(offsets[-1])
+            part = slice(first, int(np.searchsorted(at, stop + reach)))
+            hit, nth = ragged(self.count[known[part]])
+            entry = self.first[known[part]][hit] + nth
+            place, item = at[part][hit], self.item[entry]
+            row = np.searchsorted(offsets, place, side="right") - 1
+            step = self.edits[item] + 1
+            band = (place - self.place[entry]) // step
+            low = np.concatenate([band * step, (band - 1) * step])
+            here = (low >= start) & (low < stop)
+            key = (np.tile(row * len(self.texts) + item, 2)[here] * (stop - start)) + low[here] - start
+            key, count = np.unique(key, return_counts=True)
+            pair, low = np.divmod(key, stop - start)
+            row, item = np.divmod(pair, len(self.texts))
+            enough = count >= self.least[item]
+            yield from zip(row[enough].tolist(), item[enough].tolist(), (low[enough] + start).tolist())
+            start = stop
 
     def _align(self, text: bytes, begin: int, end: int, item: int, low: int,
                width: int) -> tuple[int, int] | None:
@@ -111,8 +146,21 @@ def banded_edits(item: bytes, text: bytes, begin: int, end: int, low: int, width
     return int(costs.min()), int(costs.argmin())
 
 
+def exact_places(items: dict[int, bytes], text: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(row, item, start, 0) of the first place of each item in each row, for items
+    that are too short for a q-gram."""
+    for item, wanted in items.items():
+        at = text.find(wanted)
+        while at >= 0:
+            row = int(np.searchsorted(offsets, at, side="right")) - 1
+            if at + len(wanted) <= offsets[row + 1]:
+                yield row, item, at, 0
+                at = int(offsets[row + 1]) - 1
+            at = text.find(wanted, at + 1)
+
+
 class LineItems:
-    """Short items, found where they fill whole lines."""
+    """Items that are found only where they fill whole lines."""
 
     def __init__(self, texts: list[bytes], first: int):
         self.items: dict[bytes, list[int]] = {}
@@ -158,18 +206,20 @@ def item_blocks(items: DataFrame, item_col: str, text_col: str, limit: int) -> I
         yield block
 
 
-def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, least_chars: int = 40,
+def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, whole_lines_under: int = 0,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", block_bytes: int = 4 << 20) -> DataFrame:
     """(doc_id, doc_key, item_id, start, edits): items that documents contain.
 
     One row for each document and item, with its best match: ``start`` is the
     byte where it begins (give or take its edits), ``edits`` the bytes changed,
-    up to ``max_edits`` of the item's length. Case of A-Z and kinds of white
-    space don't count. Ordinary text contains items under ``least_chars`` bytes
-    too, so these must fill whole lines, unchanged. Null and blank items are left
-    out. Items are broadcast in blocks of ``block_bytes``, so a benchmark of any
-    size can be searched.
+    up to ``max_edits`` of the item's length; items under 20 bytes must be
+    unchanged. Case of A-Z and kinds and amounts of white space
+    don't count, nor does how often a symbol is repeated beyond three times.
+    Ordinary text contains very short items by chance; those under
+    ``whole_lines_under`` bytes must fill whole lines, unchanged. Null and blank
+    items are left out. Items are broadcast in blocks of ``block_bytes``, so a
+    benchmark of any size can be searched.
     """
     spark, texts, out = docs.sparkSession, keyed_texts(docs, id_col, text_col), None
     id_type = dict(items.dtypes)[item_col]
@@ -178,10 +228,13 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, least
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 data, offsets = binary_parts(batch.column("text"))
-                long, short = shared.value
-                found = list(short.matches(data.tobytes(), offsets))
-                if long:
-                    found += long.matches(data.tobytes().translate(_PLAIN), offsets)
+                grams, tiny, lines = shared.value
+                found = list(lines.matches(data.tobytes(), offsets))
+                plain, begins, places = squeezed(data, offsets)
+                near = list(grams.matches(plain.tobytes(), begins)) if grams else []
+                near += exact_places(tiny, plain.tobytes(), begins)
+                found += [(row, item, int(places[min(at, len(places) - 1)] - offsets[row]), edits)
+                          for row, item, at, edits in near]
                 if found:
                     row, item, start, edits = map(np.array, zip(*found))
                     yield pa.RecordBatch.from_arrays([
@@ -191,10 +244,14 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.07, least
         return run
 
     for block in item_blocks(items, item_col, item_text_col, block_bytes):
-        block.sort(key=lambda row: len(row[1]) < least_chars)
-        long = [text for _, text in block if len(text) >= least_chars]
-        short = LineItems([text for _, text in block[len(long):]], len(long))
-        shared = spark.sparkContext.broadcast((ItemBlock(long, max_edits) if long else None, short))
+        def kind(text: bytes) -> int:
+            return 2 if len(text) < whole_lines_under else int(len(b" ".join(text.split())) < GRAM)
+
+        block.sort(key=lambda row: kind(row[1]))
+        kinds = [[text for _, text in block if kind(text) == k] for k in range(3)]
+        tiny = {i: b" ".join(text.translate(_PLAIN).split()) for i, text in enumerate(kinds[1], len(kinds[0]))}
+        shared = spark.sparkContext.broadcast((ItemBlock(kinds[0], max_edits) if kinds[0] else None, tiny,
+                                               LineItems(kinds[2], len(kinds[0]) + len(kinds[1]))))
         names = spark.createDataFrame([(i, row[0]) for i, row in enumerate(block)], f"item int, item_id {id_type}")
         part = texts.mapInArrow(search(shared), MATCH_SCHEMA).join(names, "item")
         out = part if out is None else out.unionByName(part)

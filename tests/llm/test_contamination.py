@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
+import numpy as np
 import pytest
 
+from formcast.llm import contamination as C
 from formcast.llm.contamination import find_items, remove_contaminated
 from tests.llm.texts import SCHEMA, odd_rows, prose
 
@@ -40,17 +43,19 @@ def test_equals_edit_distance(spark, block_bytes):
     rng = random.Random(8)
     letters = "etaoinshrdlu      "
     items = [(i, "".join(rng.choice(letters) for _ in range(rng.randrange(50, 160)))) for i in range(6)]
+    items += [(6, "tea  inn"), (7, "hot dishes"), (8, "a rather short one")]
     docs, expected = [], set()
     for i in range(60):
         text = "".join(rng.choice(letters) for _ in range(rng.randrange(0, 300)))
         if i % 3:
-            item = rng.choice(items)[1]
+            item = items[i % len(items)][1]
             at = rng.randrange(len(text) + 1)
             text = text[:at] + changed(rng, item, rng.randrange(0, 12)).upper() + text[at:]
         docs.append((i, text, ""))
         for item_id, item in items:
-            edits = fewest_edits(item, text.lower())
-            if edits <= min(int(len(item) * 0.07), (len(item) - 10) // 10):
+            item = re.sub(" +", " ", item)
+            edits = fewest_edits(item, re.sub(" +", " ", text.lower()))
+            if edits <= min(int(len(item) * 0.07), max(len(item) - 10, 0) // 10):
                 expected.add((i, item_id, edits))
     assert len(expected) > 15
     found = find_items(spark.createDataFrame(docs, SCHEMA).repartition(3),
@@ -78,6 +83,38 @@ def test_short_items_fill_whole_lines(spark, block_bytes):
     docs = [(1, "Quiz\n  how deep is\tthe lake? \r\n12 m", ""), (2, "who won?\r\n\r\nnobody.", ""),
             (3, "He asked: How deep is the lake? Nobody knew.", ""), (4, "é\nWho won? Nobody.", ""), (5, None, "")]
     found = find_items(spark.createDataFrame(docs, SCHEMA).coalesce(1),
-                       spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+                       spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes,
+                       whole_lines_under=40)
     assert sorted((r.doc_id, r.item_id, r.start, r.edits) for r in found.collect()) == \
         [(1, 1, 7, 0), (2, 2, 0, 0), (4, 2, 3, 0)]
+
+
+def test_indented_code_and_rules_take_bounded_memory(spark):
+    # Made-up code, with the white space and the ruled lines that repeat in all of it.
+    rng = random.Random(4)
+
+    def name():
+        return "".join(rng.choice("abcdefghijklmnop") for _ in range(9))
+
+    def code(lines):
+        return "\n".join(" " * 4 * rng.randrange(8) + rng.choice([
+            f"return {name()}.{name()}", f"if {name()} is None:", "#" + "-" * 60, f"{name()}({name()})"])
+            for _ in range(lines))
+
+    items = [(i, code(30)) for i in range(160)]
+    docs = [(i, code(9000), "") for i in range(6)] + [(10, code(50) + "\n" + items[7][1].replace("    ", "\t") + code(9), "")]
+    found = find_items(spark.createDataFrame(docs, SCHEMA).coalesce(1),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.edits) for r in found] == [(10, 7, 0)]
+
+
+def test_counting_in_stretches_changes_nothing(monkeypatch):
+    rng = random.Random(5)
+    items = ["".join(rng.choice("ab ") for _ in range(60)).encode() for _ in range(5)]
+    text = b"".join(rng.choice([*items, b"aaaa bbbb "]) for _ in range(200))
+    offsets = np.array([0, 1000, 1000, 5000, len(text)])
+    block = C.ItemBlock(items, 0.07)
+    plain, begins, _ = C.squeezed(np.frombuffer(text, np.uint8), offsets)
+    whole = sorted(block.matches(plain.tobytes(), begins))
+    monkeypatch.setattr(C, "MOST_HITS", 50)
+    assert sorted(block.matches(plain.tobytes(), begins)) == whole and len(whole) >= 10
