@@ -67,47 +67,55 @@ class NeighbourModel:
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    ids: np.ndarray
     neighbours: int
 
     def vectors_of(self, shares: np.ndarray) -> np.ndarray:
         out = ((shares - self.centre) * self.weights) @ self.directions
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
-    def scores(self, shares: np.ndarray) -> np.ndarray:
-        """Share of label 1 among the nearest, weighted by similarity."""
+    def scores(self, shares: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """Share of label 1 among the nearest, weighted by similarity. A labelled
+        document has no vote on itself."""
         if not len(self.labels):
             return np.full(len(shares), 0.5)
         out, k = [], min(self.neighbours, len(self.labels))
         for start in range(0, len(shares), 256):
             cosines = self.vectors_of(shares[start:start + 256]) @ self.vectors.T
+            asked = doc_ids[start:start + 256]
+            place = np.minimum(np.searchsorted(self.ids, asked), len(self.ids) - 1)
+            own = np.flatnonzero(self.ids[place] == asked)
+            cosines[own, place[own]] = -np.inf
             nearest = np.argpartition(cosines, len(self.labels) - k, axis=1)[:, -k:]
-            weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-3) ** 8
-            out.append((weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1))
+            near = np.take_along_axis(cosines, nearest, axis=1)
+            weight = np.where(near > -np.inf, np.maximum(near, 1e-3) ** 8, 0)
+            total = weight.sum(axis=1)
+            out.append(np.where(total > 0, (weight * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-30), 0.5))
         return np.concatenate(out).astype(np.float64)
 
 
-def fit_neighbours(shares: np.ndarray, labels: np.ndarray, dimensions: int = 48,
+def fit_neighbours(shares: np.ndarray, labels: np.ndarray, ids: np.ndarray, dimensions: int = 48,
                    neighbours: int = 15) -> NeighbourModel:
-    """Latent-semantic analysis of labelled documents."""
+    """Latent-semantic analysis of labelled documents, given in the order of ids."""
     width = PATTERNS + 4
     if not len(labels):
         none = np.zeros(width, np.float32)
         return NeighbourModel(none, none, np.zeros((width, 1), np.float32), np.zeros((0, 1), np.float32),
-                              np.zeros(0, np.float32), neighbours)
+                              np.zeros(0, np.float32), ids, neighbours)
     weights = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + np.float32(0.5)
     weights[-4:] = 1
     centre = shares.mean(axis=0)
     weighted = (shares - centre) * weights
     _, directions = np.linalg.eigh(weighted.T @ weighted)
     model = NeighbourModel(centre, weights, np.ascontiguousarray(directions[:, -dimensions:]),
-                           np.zeros(0), labels.astype(np.float32), neighbours)
+                           np.zeros(0), labels.astype(np.float32), ids, neighbours)
     model.vectors = model.vectors_of(shares)
     return model
 
 
 def labelled_shares(docs: DataFrame, labels: DataFrame, sample: int, id_col: str = "doc_id",
-                    text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and labels of at most ``sample`` labelled documents, the same
+                    text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Patterns, labels and ids of at most ``sample`` labelled documents, the same
     ones on every run. Only these come to the driver."""
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
         .groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.max(label_col).alias("label")) \
@@ -126,7 +134,8 @@ def labelled_shares(docs: DataFrame, labels: DataFrame, sample: int, id_col: str
         .mapInArrow(run, "doc_id long, label int, shares binary").dropDuplicates(["doc_id"]) \
         .orderBy("doc_id").toArrow()
     shares = np.frombuffer(b"".join(rows.column("shares").to_pylist()), np.float16)
-    return shares.reshape(-1, PATTERNS + 4).astype(np.float32), rows.column("label").to_numpy()
+    return shares.reshape(-1, PATTERNS + 4).astype(np.float32), \
+        rows.column("label").to_numpy(), rows.column("doc_id").to_numpy()
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample: int = 8000,
@@ -144,7 +153,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.clip(shared.value.scores(pattern_shares(batch)), 0, 1))],
+                batch.column("doc_id"), pa.array(np.clip(shared.value.scores(
+                    pattern_shares(batch), batch.column("doc_id").to_numpy()), 0, 1))],
                 names=["doc_id", "score"])
 
     scored = keyed_texts(docs, id_col, text_col).select("doc_id", "text").mapInArrow(

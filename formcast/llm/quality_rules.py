@@ -123,8 +123,9 @@ def _judged(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
     # Characters of removed lines hold the spaces between words as well.
     total = F.col("word_chars") + F.col("n_words")
     return counts.select(public_id(), "doc_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", gone.alias("removed_chars"), failed.alias("base_failed"),
-                         (~failed & (gone <= max_removed * total)).alias("kept"), "host_lines")
+                         "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & (gone <= max_removed * total)).alias("kept"), gone.alias("removed_chars"),
+                         "host_lines")
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

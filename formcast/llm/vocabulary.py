@@ -28,7 +28,6 @@ class TextEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.keeps_space, self.most = keeps_space, most
         self.new: set[str | bytes] = set()
 

@@ -13,7 +13,7 @@ COLUMNS = {
     jobs.repeated_bytes: ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
     jobs.quality_scores: ["doc_id", "held_out", "score", "predicted"],
     jobs.quality_rules: ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "removed_chars", "base_failed", "kept"],
+                         "base_failed", "kept", "removed_chars"],
     jobs.repeated_words: ["doc_id", "n_words", "n_removed", "kept_sha256"],
     jobs.common_lines: ["doc_id", "n_lines", "n_dropped", "kept_sha256"],
     jobs.token_files: ["doc_id", "start", "n_tokens", "ids_crc32"],

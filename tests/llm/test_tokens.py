@@ -26,7 +26,6 @@ SPACES = ["", " ", "  ", "\n", "\n\n a", " \n b", "a\n \nb", "a \nb", "it's  the
 @cache
 def plain_tokenizer(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer
 
 
