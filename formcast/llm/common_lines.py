@@ -1,17 +1,18 @@
 """Dropping lines that many documents share, with DataFrame functions only.
 
-Line hashes are range-partitioned and sorted by document and position, each
-document's first occurrence of a line is counted, and what comes back for a
-document is a compressed bitmap of the lines to keep. No text is shuffled to
-find common lines.
+Line hashes are written once, range-partitioned and sorted by document and
+position. The first occurrence of a line in each document is taken from that order
+and counted, and what comes back for a document is a compressed bitmap of the lines
+to keep. No text is shuffled to find common lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.documents import doc_key
+from formcast.llm.staging import stage
 
 BLANK = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,11 +42,13 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
     keys = lines.select("doc_id", "doc_key", "position", line_key(F.col("line")).alias("key")) \
         .where(F.char_length("key") >= min_chars) \
         .select(F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "doc_id", "doc_key", "position")
+    keys = stage(keys, "line-hashes")
     # With the document in the range, a line that a third of all have is spread
     # over many partitions; each sends one count of it.
-    ranged = keys.repartitionByRange("h1", "h2", "doc_id", "doc_key") \
-        .sortWithinPartitions("h1", "h2", "doc_id", "doc_key", "position")
-    first = ranged.groupBy("h1", "h2", "doc_id", "doc_key").agg(F.min("position").alias("position"))
+    of_document = ["h1", "h2", "doc_id", "doc_key"]
+    ranged = keys.repartitionByRange(*of_document).sortWithinPartitions(*of_document, "position")
+    before = F.lag("position").over(Window.partitionBy(*of_document).orderBy("position"))
+    first = ranged.withColumn("before", before).where(F.col("before").isNull())
     common = first.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
     dropped = keys.join(common.select("h1", "h2"), ["h1", "h2"], "left_semi") \
         .groupBy("doc_id", "doc_key", F.shiftright("position", 6).alias("block")) \

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from formcast.llm.common_lines import drop_common_lines
+from formcast.llm.common_lines import drop_common_lines, line_bitmaps
 from formcast.llm.quality_rules import keep_good_documents, quality_verdicts, text_counts
 from tests.llm.texts import SCHEMA, odd_rows, prose
 
@@ -52,6 +52,14 @@ def test_no_python_on_executors(spark):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_first_occurrences_come_from_sorted_ranges(spark):
+    docs = spark.createDataFrame([(1, "a\nb\na", "")], SCHEMA)
+    plan = line_bitmaps(docs, min_documents=1)._jdf.queryExecution().executedPlan().toString()
+    order = r"h1#\d+L? ASC NULLS FIRST, h2#\d+L? ASC NULLS FIRST, doc_id#\d+L? ASC NULLS FIRST, doc_key#\d+L? ASC NULLS FIRST"
+    assert re.search(rf"Window \[lag\(position.*\n.*Sort \[{order}, position#\d+ ASC NULLS FIRST\], false", plan)
+    assert re.search(rf"Exchange rangepartitioning\({order}", plan) and plan.count("Generate posexplode") == 0
+
+
 def slow_counts(text, window=8):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
