@@ -182,6 +182,9 @@ def write_partitions(rows: DataFrame, root: str, column: str, prints: dict, per_
     where it was. Readers keep the previous table until all are there.
     """
     spark, target, ledger = rows.sparkSession, f"{root}/partitions", f"{root}/written"
+    if not prints:
+        table_overwrite(rows.limit(0), root)  # keeps the columns of an empty table
+        return []
     done = {r[0] for r in spark.read.schema("part string").json(ledger).collect()} \
         if table_exists(spark, ledger, "json") else set()
     parts = {value: f"{column}={value}/{PRINT}={mark}" for value, mark in prints.items()}

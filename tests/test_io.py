@@ -77,3 +77,13 @@ def test_failed_overwrite_keeps_the_old_table(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         io.table_overwrite(spark.range(4).select(F.raise_error(F.lit("stop")).alias("id")), target)
     assert io.stored_table(spark, target).count() == 3
+
+
+def test_partitions_of_an_empty_table(spark, tmp_path):
+    root = str(tmp_path / "t")
+    full = spark.range(6).select((F.col("id") % 2).cast("int").alias("season"), "id")
+    for rows, seasons in ((full.limit(0), []), (full, [0, 1]), (full.limit(0), []), (full, [])):
+        prints = io.partition_prints(rows, "season")
+        assert io.write_partitions(rows, root, "season", prints) == seasons
+        assert io.stored_prints(spark, root) == {str(v): mark for v, mark in prints.items()}
+        assert sorted(r.id for r in io.stored_table(spark, root).collect()) == sorted(r.id for r in rows.collect())
