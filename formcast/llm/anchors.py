@@ -80,8 +80,10 @@ def segments(units: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     if len(units) < window:
         return Segments(none, none, none, none.astype(np.uint64))
     grams = window_hashes(units, gram)
-    # The place in the low bits: the leftmost of equal hashes is the smallest.
-    low = np.uint64(max(len(grams), 1).bit_length())
+    # The place in the low bits: the leftmost of equal hashes is the smallest. How many
+    # bits of the hash decide must not depend on the batch, or equal windows could get
+    # different anchors.
+    low = np.uint64(32)
     place = np.arange(len(grams), dtype=np.uint64)
     minima = window_minima((grams >> low << low) | place, width)
     chosen = (minima & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.anchors import whole_groups
 from formcast.llm.components import connected_components
-from formcast.llm.documents import doc_key, keyed_texts, public_id, small_batches
+from formcast.llm.documents import doc_key, free_name, keyed_texts, public_id, small_batches
 from formcast.llm.staging import stage
 
 SPLIT_BITS = 6
@@ -201,8 +201,9 @@ def _connect(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **groups) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their near-duplicate group,
     unchanged. Of rows repeated in the input one stays."""
+    own, kept = free_name(docs, "own_key"), free_name(docs, "kept_id")
     first = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **groups) \
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first_id")).distinct()
-    own = doc_key(docs[id_col], F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    return docs.withColumn("_own_key", own).join(first, F.col(id_col).eqNullSafe(F.col("_first_id")), "left_semi") \
-        .dropDuplicates([id_col, "_own_key"]).drop("_own_key")
+        .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(kept)).distinct()
+    key = doc_key(docs[id_col], F.coalesce(docs[text_col].cast("string"), F.lit("")))
+    return docs.withColumn(own, key).join(first, F.col(id_col).eqNullSafe(F.col(kept)), "left_semi") \
+        .dropDuplicates([id_col, own]).drop(own)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from formcast.llm.near_duplicates import linked_fingerprints, near_duplicate_groups, trie_components
+from formcast.llm.near_duplicates import keep_one_per_group, linked_fingerprints, near_duplicate_groups, \
+    trie_components
 from tests.llm.texts import SCHEMA, odd_rows, prose
 
 
@@ -90,3 +91,18 @@ def test_groups_of_documents(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = prose(random.Random(8), 80) + odd_rows()
+    # Columns named like the ones that the operator adds must come through.
+    docs = spark.createDataFrame([(i, t, f"own {i}", f"kept {i}") for i, t in rows],
+                                 "doc_id long, text string, own_key string, Kept_Id string").repartition(3)
+    groups = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    first = {i for i, component in groups if i == component}
+    got = keep_one_per_group(docs)
+    assert got.columns == docs.columns
+    kept = got.collect()
+    assert {r.doc_id for r in kept} == first
+    assert {tuple(r) for r in kept} == {(i, t, f"own {i}", f"kept {i}") for i, t in rows if i in first}
+    assert len(kept) == len({(i, t) for i, t in rows if i in first})
