@@ -29,6 +29,8 @@ BORDER, MOST_LISTS = 1.01, 4
 SAMPLE, LIST_ROWS, SAMPLE_PER_LIST = 16_384, 500, 8
 #: Queries with exact neighbours, to choose the ratio of distances by.
 MEASURED = 256
+#: Pairs of a vector and a centroid, or of a vector and a link, that are looked at together.
+PAIRS = 2 << 20
 
 
 def as_queries(vectors: np.ndarray, radius: float) -> np.ndarray:
@@ -41,20 +43,28 @@ def balanced_centroids(sample: np.ndarray, number: int, rounds: int = 12) -> np.
     """k-means in which centroids with many rows are made less attractive."""
     chosen = np.random.default_rng(0).permutation(len(sample))[:number]
     centroids, penalty = sample[chosen].copy(), np.zeros(len(chosen))
+    nearest, least = np.zeros(len(sample), np.int64), np.zeros(len(sample))
     for _ in range(rounds):
-        costs = np.einsum("ij,ij->i", centroids, centroids) + penalty - 2 * sample @ centroids.T
-        nearest = costs.argmin(axis=1)
+        for part in _slices(len(sample), len(chosen)):
+            costs = np.einsum("ij,ij->i", centroids, centroids) + penalty - 2 * sample[part] @ centroids.T
+            nearest[part], least[part] = costs.argmin(axis=1), costs.min(axis=1)
         counts = np.bincount(nearest, minlength=len(centroids))
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         used = counts > 0
         centroids[used] = sums[used] / counts[used, None]
-        spread = float(np.maximum(costs.min(axis=1) + np.einsum("ij,ij->i", sample, sample), 0).mean())
+        spread = float(np.maximum(least + np.einsum("ij,ij->i", sample, sample), 0).mean())
         penalty += 0.05 * spread * (counts / counts.mean() - 1)
         penalty -= penalty.min()
     return centroids
 
 
+def _slices(rows: int, width: int) -> Iterator[slice]:
+    """Parts of ``rows`` rows, so that ``PAIRS`` bounds what a table of that width holds."""
+    step = max(PAIRS // max(width, 1), 1)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
 class CentroidGraph:
     """Centroids, each linked to those nearest to it."""
 
@@ -73,6 +83,12 @@ class CentroidGraph:
         """(row, centroid, distance ratio) of the centroids whose distance is at
         most ``ratio`` times the nearest one's: from the best of a few entries,
         links are followed as long as they lead to centroids that near."""
+        found = [(part.start, *self._walk(vectors[part], ratio)) for part in _slices(len(vectors), len(self.links))]
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        return tuple(np.concatenate(x) for x in zip(*((start + row, at, far) for start, row, at, far in found)))
+
+    def _walk(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         squares = np.einsum("ij,ij->i", vectors, vectors)
         found = np.full((len(vectors), len(self.centroids)), np.inf)
         row, at = (x.ravel() for x in np.meshgrid(np.arange(len(vectors)), self.entries, indexing="ij"))
@@ -85,10 +101,9 @@ class CentroidGraph:
             count = self.first[at + 1] - self.first[at]
             pair = np.repeat(np.arange(len(at)), count)
             place = np.arange(len(pair)) - np.repeat(np.cumsum(count) - count, count)
-            new = np.unique(row[pair] * len(self.centroids) + self.links[self.first[at[pair]] + place])
-            row, at = np.divmod(new, len(self.centroids))
-            unseen = np.isinf(found[row, at])
-            row, at = row[unseen], at[unseen]
+            linked = np.zeros(found.shape, bool)
+            linked[row[pair], self.links[self.first[at[pair]] + place]] = True
+            row, at = np.nonzero(linked & np.isinf(found))
         least = found.min(axis=1)
         row, at = np.nonzero(found <= ratio * least[:, None])
         return row, at, found[row, at] / np.maximum(least[row], 1e-300)

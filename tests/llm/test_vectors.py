@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +123,17 @@ def test_tree_leaves_out_only_subtrees_without_hits():
     hit = (distance >= 0.2) & (distance <= 1.0)
     assert visited[np.nonzero(hit)[0], leaf[np.nonzero(hit)[1]]].all()
     assert visited.mean() < 0.2
+
+
+def test_many_lists_take_bounded_memory():
+    # Made-up vectors, spread evenly, so that every one has many lists nearby.
+    rng = np.random.default_rng(3)
+    sample, vectors = rng.normal(size=(6000, 32)), rng.normal(size=(6000, 32))
+    tracemalloc.start()
+    graph = N.CentroidGraph(N.balanced_centroids(sample, 1500, rounds=2))
+    fitting = tracemalloc.get_traced_memory()[1]
+    row, _, _ = graph.near(vectors, 1.0)
+    searching = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(row)) == len(vectors)
+    assert max(fitting, searching) < 130 << 20
