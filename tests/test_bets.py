@@ -77,6 +77,15 @@ def test_chances_hold_on_unseen_games(forest):
     assert len(large) >= 2 and (large.mean_chance - large.actual_share).abs().max() < 0.15
 
 
+def test_calibration_never_broadcasts_the_games(spark, forest, monkeypatch):
+    # Joins may broadcast the lines that occur, but nothing with a row for each game.
+    spec, rows, _ = forest
+    rows = rows.withColumn("stl_5_game_avg", F.col("line_id") % 6 + 0.2)
+    monkeypatch.setattr(V, "fit", lambda *_, **__: forest[2])
+    plan = V.chance_calibration(rows, spec)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not [x for x in plan.splitlines() if "Join" in x and "line_id" in x]
+
+
 def test_value_bets_log(spark, small_dir):
     first = V.run_value_bets(spark, small_dir)
     rows = first.collect()
