@@ -9,6 +9,7 @@ with the context that decides where pre-tokens begin, and updates the sums above
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,20 @@ LEAF = 64
 TREE_SCHEMA = "doc_id long, doc_key long, tree binary"
 
 
+@cache
+def _parts_around(*names: str) -> regex.Pattern:
+    """``PRE_TOKENS`` for a text with ``names`` that are tokens of their own: what
+    stands before one is parted as if the text ended there."""
+    name = "|".join(map(regex.escape, sorted(names, key=len, reverse=True)))
+    runs = "|".join(rf" ?(?:(?!{name}){kind})+" for kind in (r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]"))
+    return regex.compile(rf"{name}|'s|'t|'re|'ve|'m|'ll|'d|{runs}|\s+(?:(?!\S)|(?={name}))|\s+")
+
+
+def pre_tokens(text: str, encoder: TextEncoder) -> regex.Pattern:
+    """The pattern that parts ``text`` as the tokenizer does."""
+    return _parts_around(*encoder.names) if any(name in text for name in encoder.names) else PRE_TOKENS
+
+
 def token_count(encoder: TextEncoder, pieces: list[str]) -> int:
     return sum(map(len, encoder.encode_pieces(pieces))) // 4
 
@@ -40,7 +55,7 @@ class CountTree:
 
     @classmethod
     def of_text(cls, text: str, encoder: TextEncoder) -> CountTree:
-        pieces = PRE_TOKENS.findall(text)
+        pieces = pre_tokens(text, encoder).findall(text)
         lengths = np.fromiter(map(len, encoder.encode_pieces(pieces)), np.int64, len(pieces)) // 4
         chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
         leaves = -(-len(pieces) // LEAF)
@@ -82,12 +97,12 @@ class CountTree:
         edited, shift = text[:start] + new + text[stop:], len(new) - (stop - start)
         # Pre-tokens are found from left to right. Those before a leaf stay the
         # same if nothing changed up to the characters that decided their end.
-        first, begin = self.leaf_at(max(start - LOOKAHEAD, 0))
+        first, begin = self.leaf_at(max(start - max(LOOKAHEAD, *map(len, encoder.names), 0), 0))
         last, end = first, begin + int(self.nodes[first + self.width, 0])
         pieces, at = [], begin
         # From a place on where a new pre-token and an old leaf both begin, after
         # the edit, all is as it was.
-        for found in PRE_TOKENS.finditer(edited, begin):
+        for found in pre_tokens(edited, encoder).finditer(edited, begin):
             while end + shift < at or end < stop:
                 if last + 1 >= self.width:
                     break

@@ -28,6 +28,8 @@ class TextEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        #: Names that stand for one token wherever they occur, such as an end of text.
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space, self.most = keeps_space, most
         self.new: set[str | bytes] = set()
 

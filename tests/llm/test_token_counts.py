@@ -26,6 +26,18 @@ def test_edits_equal_whole_encoding():
                 assert tree.tokens == len(plain_ids(BYTES, text)) and tree.nodes[1, 0] == len(text)
 
 
+def test_names_of_tokens_made_and_broken_by_edits():
+    encoder, name = TextEncoder(BYTES, keeps_space=True), "<|endoftext|>"
+    for before in ("", "word ", "word  ", "<", "(<|", "\n \n", "a b " * 100):
+        for after in ("", " x", "|>", "  y", " c d" * 100):
+            text = before + name[:-1] + after
+            tree = CountTree.of_text(text, encoder)
+            at = len(before) + len(name) - 1
+            for start, stop, new in ((at, at, ">"), (at - 3, at - 2, "T"), (at - 3, at - 2, "x")):
+                text = tree.edit(text, start, stop, new, encoder)
+                assert tree.tokens == len(plain_ids(BYTES, text)) and tree.nodes[1, 0] == len(text)
+
+
 def test_several_edits_at_once():
     encoder = TextEncoder(BYTES, keeps_space=True)
     text = "one two three four " * 100
