@@ -38,8 +38,8 @@ def parse_game_date(c: str | Column) -> Column:
 
 def season_year(date: str | Column, start_month: int = 10) -> Column:
     """Season a date belongs to: the next calendar year from ``start_month`` on."""
-    d = col(date)
-    return F.when(F.month(d) >= start_month, F.year(d) + 1).otherwise(F.year(d)).cast("int")
+    # Names the date once, as parsing it may be part of the expression.
+    return F.year(F.add_months(col(date), 13 - start_month))
 
 
 def away_flag(matchup: str | Column) -> Column:

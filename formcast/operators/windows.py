@@ -36,14 +36,14 @@ def prior_average_columns(stats: Sequence[str], window: Window, n: int = 5,
     return cols
 
 
-def played_day_before(keys: Sequence[str], date: str) -> Column:
-    """1 when the same entity has another row dated exactly one day earlier.
+def played_day_before(keys: Sequence[str], day: Column | str) -> Column:
+    """1 when the same entity has another row exactly one day earlier. ``day`` is a
+    day number, as of ``unix_date``.
 
     A range frame over the day number looks at that single earlier day, so
     rows sharing a date (namesakes, double headers) cannot hide it the way a
     plain ``lag`` would.
     """
-    day = F.datediff(F.col(date), F.lit("1970-01-01"))
     w = Window.partitionBy(*keys).orderBy(day).rangeBetween(-1, -1)
     return F.when(F.count(F.lit(1)).over(w) > 0, 1).otherwise(0).cast("int")
 

@@ -4,18 +4,17 @@
 export lines, parses dates, derives the season, opponent, away and
 back-to-back flags. The other functions here read its result.
 
-Plan shape: one aggregate removes repeated lines (map-side partial
-aggregation first, so even a line repeated millions of times is reduced
-before the shuffle), then one exchange on (player_name, season_year) serves
+Plan shape: whole lines are shuffled once, by (player_name, season_year). Equal
+lines meet there too, so the same exchange serves the removal of repeated lines,
 the back-to-back window and every per-(player, season, team) window after it,
-because hash partitioning on a subset of the window keys already clusters them.
+because partitioning on a subset of their keys already clusters them.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import columns as C
@@ -31,6 +30,17 @@ HISTORY_GAME_COLUMNS = (
     ["line_id", "player_name", "team", "opponent", "game_id", "game_date", "season_year",
      "away_flag", "b2b_flag"] + BOX_COUNTS + BOX_PCTS)
 LINE_COLUMNS = [f.name for f in BOX_SCORE_HISTORY.fields if f.name != "_c0"]
+#: Lines that one task of a shuffle gets, so that its memory does not grow with the input.
+LINES_PER_TASK = 250_000
+#: Fingerprints of a season's lines and of the games that came of them.
+LEDGER_SCHEMA = "season_year int, lines string, games string"
+
+
+def task_number(lines: int) -> list[int]:
+    """How many tasks to shuffle ``lines`` to, for ``repartition``; empty for few lines,
+    where Spark's own choice is fine."""
+    tasks = -(-lines // LINES_PER_TASK)
+    return [tasks] if tasks >= 8 else []
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -39,21 +49,36 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*LINE_COLUMNS).agg(F.min("_c0").alias("line_id"))
 
 
+def first_of_equal(*keys: str) -> Column:
+    """1 for one line with the smallest ``_c0`` of all lines equal in every other column."""
+    equal = Window.partitionBy(*keys, *[c for c in LINE_COLUMNS if c not in keys])
+    return F.row_number().over(equal.orderBy(F.asc_nulls_last("_c0")))
+
+
+def dated_lines(raw: DataFrame, start_month: int = 10) -> DataFrame:
+    """Raw lines whose date text parses, with its day number ``day`` and ``season_year``."""
+    return (raw.withColumn("day", F.unix_date(C.parse_game_date("game_date"))).where(F.col("day").isNotNull())
+            .withColumn("season_year", C.season_year(F.date_from_unix_date("day"), start_month)))
+
+
+def flagged_games(lines: DataFrame) -> DataFrame:
+    """Games of ``dated_lines``. Lines that are partitioned by player name and season,
+    or one of them, are not shuffled again."""
+    games = lines.withColumn("_place", first_of_equal("player_name", "season_year", "day")).where("_place = 1")
+    return games.select(
+        F.col("_c0").alias("line_id"), "player_name", "team", C.matchup_opponent("matchup").alias("opponent"), "game_id",
+        F.date_from_unix_date("day").alias("game_date"), "season_year", C.away_flag("matchup").alias("away_flag"),
+        played_day_before(["player_name", "season_year"], "day").alias("b2b_flag"), *BOX_COUNTS, *BOX_PCTS)
+
+
 def history_games(raw: DataFrame, start_month: int = 10) -> DataFrame:
     """Dated, flagged player games from raw history lines.
 
     Lines whose date text does not parse are left out (``box_score_quality``
     reports them). Namesakes count as one player for the back-to-back flag.
     """
-    lines = distinct_lines(raw)
-    dated = (lines.withColumn("game_date", C.parse_game_date("game_date"))
-             .where(F.col("game_date").isNotNull())
-             .withColumn("season_year", C.season_year("game_date", start_month)))
-    head = ["line_id", "player_name", "team", C.matchup_opponent("matchup").alias("opponent"),
-            "game_id", "game_date", "season_year", C.away_flag("matchup").alias("away_flag")]
-    return dated.select(
-        *head, played_day_before(["player_name", "season_year"], "game_date").alias("b2b_flag"),
-        *BOX_COUNTS, *BOX_PCTS)
+    return flagged_games(dated_lines(raw, start_month).repartition(
+        *task_number(raw.count()), "player_name", "season_year"))
 
 
 def unparsable_dates(raw: DataFrame) -> DataFrame:
@@ -194,12 +219,28 @@ def store_history_games(spark: SparkSession, raw: DataFrame, root: str) -> dict:
     """Make the table stored below ``root``, partitioned by season_year, hold the
     games of ``raw``; return a summary.
 
-    The games are worked out once. A season with the same rows as before keeps its
-    files, so a corrected line costs one season. A restart after a stop skips the
-    seasons already written, and readers keep the previous table until all are.
+    A season's games depend on its own lines only, so those of seasons whose lines
+    were stored before are not worked out again, and a corrected line costs one
+    season. A season with the same games as before keeps its files. A restart after a
+    stop skips the seasons already written, and readers keep the previous table until
+    all are.
     """
-    games = cut_lineage(history_games(raw), f"history_games/{source_key(root)}")
-    written = io.write_partitions(games, root, "season_year", io.partition_prints(games, "season_year"))
+    lines, ledger = dated_lines(raw), f"{root}/lines"
+    found = io.partition_prints(lines, "season_year")
+    known = {(r.season_year, r.lines): r.games for r in spark.read.schema(LEDGER_SCHEMA).json(ledger).collect()} \
+        if io.table_exists(spark, ledger, "json") else {}
+    prints = {season: known[season, mark] for season, mark in found.items() if (season, mark) in known}
+    new = sorted(found.keys() - prints.keys())
+    # In ranges of seasons each task holds few of them, and so writes few files.
+    changed = lines.where(F.col("season_year").isin(new)) if prints else lines
+    tasks = task_number(sum(int(found[season].split("-")[0]) for season in new))
+    games = flagged_games(changed.repartitionByRange(*tasks, "season_year", "player_name"))
+    games = cut_lineage(games, f"history_games/{source_key(root)}")
+    prints |= io.partition_prints(games, "season_year")
+    written = io.write_partitions(games, root, "season_year", prints, clustered=True)
+    if new:
+        spark.createDataFrame([(s, found[s], prints[s]) for s in new], LEDGER_SCHEMA).coalesce(1) \
+            .write.mode("append").json(ledger)
     return {"target": root, "seasons_written": written, "unparsable_dates": unparsable_dates(raw).count()}
 
 

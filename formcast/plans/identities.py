@@ -48,7 +48,7 @@ def history_by_player_id(games: DataFrame, rosters: DataFrame) -> DataFrame:
         # A group of its own for each game without a player, instead of one large one.
         "_alone", F.when(F.col("player_id").isNull(), F.col("line_id")))
     keys = ["player_id", "season_year", "_alone"]
-    played = F.when(F.col("player_id").isNotNull(), played_day_before(keys, "game_date"))
+    played = F.when(F.col("player_id").isNotNull(), played_day_before(keys, F.unix_date("game_date")))
     averages = {name: column for s in PROPS for name, column in zip(
         (f"{s}_5_game_avg", f"{s}_szn_avg"), prior_average_columns([s], series_window(keys, ["game_date", "line_id"])))}
     return known.select("line_id", "player_id", "n_candidates", "player_name", "season_year", "game_date", "team",

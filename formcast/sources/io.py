@@ -172,14 +172,16 @@ def partition_prints(df: DataFrame, column: str) -> dict:
     return {r[column]: f"{r['n']}-{r['h']}" for r in rows.collect()}
 
 
-def write_partitions(rows: DataFrame, root: str, column: str, prints: dict, per_batch: int = 40) -> list:
+def write_partitions(rows: DataFrame, root: str, column: str, prints: dict, per_batch: int = 40,
+                     clustered: bool = False) -> list:
     """Make the table at ``root`` consist of the partitions in ``prints``, a
     fingerprint for each value of ``column``. Returns the values written.
 
     A partition with that fingerprint which is stored already, by this run or any
     earlier one, is taken as it is; ``rows`` has the others. They are written
     ``per_batch`` values a job, and each job is recorded, so a stopped run goes on
-    where it was. Readers keep the previous table until all are there.
+    where it was. Readers keep the previous table until all are there. ``rows`` are
+    shuffled by ``column`` first, unless they are ``clustered`` by it already.
     """
     spark, target, ledger = rows.sparkSession, f"{root}/partitions", f"{root}/written"
     if not prints:
@@ -192,7 +194,8 @@ def write_partitions(rows: DataFrame, root: str, column: str, prints: dict, per_
     for i in range(0, len(missing), per_batch):
         batch = missing[i:i + per_batch]
         marks = spark.createDataFrame([(v, prints[v]) for v in batch], f"{column} {dict(rows.dtypes)[column]}, {PRINT} string")
-        rows.where(F.col(column).isin(batch)).join(F.broadcast(marks), column).hint("rebalance", column) \
+        marked = rows.where(F.col(column).isin(batch)).join(F.broadcast(marks), column)
+        (marked if clustered else marked.hint("rebalance", column)) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column, PRINT).parquet(target)
         spark.createDataFrame([(parts[v],) for v in batch], "part string").coalesce(1).write.mode("append").json(ledger)
     if missing or stored_prints(spark, root) != {str(v): p for v, p in prints.items()}:

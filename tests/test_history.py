@@ -163,3 +163,29 @@ def test_players_of_season_ranges(spark, games, sf_dir):
     for first, last, approx in rows:
         exact = len(set().union(*(names.get(s, ()) for s in range(first, last + 1))))
         assert abs(approx - exact) <= (1 if exact < 20 else 0.05 * exact)
+
+
+def test_lines_are_shuffled_once_in_tasks_of_bounded_size(spark, raw, monkeypatch):
+    monkeypatch.setattr(H, "LINES_PER_TASK", -(-raw.count() // 9))
+    for rows in (H.pregame_form(H.history_games(raw)),):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and ", 9), REPARTITION_BY_NUM" in plan
+
+
+def test_seasons_with_known_lines_are_not_worked_out_again(spark, tmp_path, monkeypatch):
+    lines = [_line(1, "A B", "BOS", "NOV 1, 2001", "BOS @ NYK", 4), _line(2, "A B", "BOS", "NOV 2, 2002", "BOS @ NYK", 5)]
+    worked, root = [], str(tmp_path / "games")
+    monkeypatch.setattr(H, "cut_lineage", lambda games, name: worked.append(
+        sorted(r.season_year for r in games.collect())) or games)
+
+    def stored(*rows):
+        written = H.store_history_games(spark, spark.createDataFrame(list(rows), BOX_SCORE_HISTORY), root)["seasons_written"]
+        return written, sorted((r.line_id, r.pts) for r in io.stored_table(spark, root).collect())
+
+    assert stored(*lines) == ([2002, 2003], [(1, 4), (2, 5)])
+    more = _line(3, "A B", "BOS", "NOV 3, 2002", "BOS @ NYK", 6)
+    assert stored(*lines, more) == ([2003], [(1, 4), (2, 5), (3, 6)])
+    again = (4, *more[1:])
+    assert stored(*lines, more, again) == ([], [(1, 4), (2, 5), (3, 6)])
+    assert stored(*lines) == ([], [(1, 4), (2, 5)])
+    assert worked == [[2002, 2003], [2003, 2003], [2003, 2003], []]
