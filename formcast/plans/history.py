@@ -43,10 +43,10 @@ def task_number(lines: int) -> list[int]:
     return [tasks] if tasks >= 8 else []
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Lines equal in every column but ``_c0`` count once, keeping the
-    smallest ``_c0`` as ``line_id``."""
-    return raw.groupBy(*LINE_COLUMNS).agg(F.min("_c0").alias("line_id"))
+def smallest_number(*keys: str) -> Column:
+    """The smallest ``_c0`` of all lines equal in every other column. ``keys`` come first
+    in the order of lines, so that a window over them can use the same sort."""
+    return F.min("_c0").over(Window.partitionBy(*keys, *[c for c in LINE_COLUMNS if c not in keys]))
 
 
 def first_of_equal(*keys: str) -> Column:
@@ -112,9 +112,8 @@ def box_score_quality(raw: DataFrame) -> DataFrame:
     Rules: bad_date, repeat (an earlier line equal in every other column),
     made_gt_attempted, rebound_sum, points_sum, matchup_form.
     """
-    kept = distinct_lines(raw).select(F.col("line_id"))
-    repeat = raw.join(kept, raw["_c0"] == kept["line_id"], "left_anti").select(
-        F.col("_c0").alias("line_id"), F.lit("repeat").alias("rule"))
+    lines = raw.repartition(*task_number(raw.count()), "player_name", "game_id").withColumn(
+        "_first", smallest_number("player_name", "game_id"))
 
     def fires(cond):
         return F.coalesce(cond, F.lit(False))
@@ -129,11 +128,11 @@ def box_score_quality(raw: DataFrame) -> DataFrame:
         C.matchup_team("matchup") != F.col("team"))
     checks = [("bad_date", C.parse_game_date("game_date").isNull()),
               ("made_gt_attempted", made), ("rebound_sum", rebounds),
-              ("points_sum", points), ("matchup_form", form)]
+              ("points_sum", points), ("matchup_form", form),
+              ("repeat", ~fires(F.col("_c0") == F.col("_first")))]
     fired = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                      lambda x: x.isNotNull())
-    per_line = raw.select(F.col("_c0").alias("line_id"), F.explode(fired).alias("rule"))
-    return per_line.unionByName(repeat)
+    return lines.select(F.col("_c0").alias("line_id"), F.explode(fired).alias("rule"))
 
 
 def player_season_averages(games: DataFrame) -> DataFrame:

@@ -167,7 +167,7 @@ def test_players_of_season_ranges(spark, games, sf_dir):
 
 def test_lines_are_shuffled_once_in_tasks_of_bounded_size(spark, raw, monkeypatch):
     monkeypatch.setattr(H, "LINES_PER_TASK", -(-raw.count() // 9))
-    for rows in (H.pregame_form(H.history_games(raw)),):
+    for rows in (H.pregame_form(H.history_games(raw)), H.box_score_quality(raw)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1 and ", 9), REPARTITION_BY_NUM" in plan
 
