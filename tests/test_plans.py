@@ -48,7 +48,7 @@ def test_no_cartesian_or_python(plans):
 def test_history_windows_share_one_exchange(plans):
     # One exchange serves the removal of repeated lines and every window after it.
     assert exchanges(plans["pregame_form"]) == 1
-    assert exchanges(plans["training_features_pts"]) == 2
+    assert exchanges(plans["training_features_pts"]) == 1
     assert plans["training_features_pts"].count("BroadcastHashJoin") == 2
 
 
